@@ -53,6 +53,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, strict: bool
         .option("header", True)
         .option("enforceSchema", True)
         .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
+        .option("escape", '"')
+        .option("multiLine", True)
         .option("mode", "FAILFAST" if strict else "PERMISSIVE")
     )
     return reader.csv(path)

@@ -7,6 +7,17 @@ from pyspark.sql import types as T
 
 from tripsift.sources.readers import CSV_TIMESTAMP_FORMAT, read_csv
 
+# CSV text keeps surrounding white space, escapes quotes by doubling them, and
+# writes an empty string as an empty field (so it reads back as NULL).
+CSV_WRITE_OPTIONS = {
+    "header": True,
+    "timestampNTZFormat": CSV_TIMESTAMP_FORMAT,
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "escape": '"',
+    "emptyValue": "",
+}
+
 
 def write_report_csv(report: DataFrame, path: str, order_by: list[str] | None = None) -> None:
     """Write a small report as exactly one CSV file with a header into ``path``.
@@ -22,12 +33,7 @@ def write_report_csv(report: DataFrame, path: str, order_by: list[str] | None =
     single = report.repartition(1)
     if order_by:
         single = single.sortWithinPartitions(*order_by)
-    (
-        single.write.mode("overwrite")
-        .option("header", True)
-        .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
-        .csv(path)
-    )
+    single.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -47,6 +53,6 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     if fmt == "parquet":
         writer.parquet(path)
     elif fmt == "csv":
-        writer.option("header", True).option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT).csv(path)
+        writer.options(**CSV_WRITE_OPTIONS).csv(path)
     else:
         raise ValueError(f"unsupported table format {fmt!r}")

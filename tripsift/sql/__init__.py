@@ -1,20 +1,49 @@
-"""Reference SQL (DuckDB dialect) stating what several queries return.
+"""Reference SQL (DuckDB dialect) stating what the queries return.
 
-Each ``NAME.sql`` file here is a self-contained query over views named
-``trips``, ``zones`` and ``forget_list``; tests compare the Spark query of the
-same name with it.
+``_prelude.sql`` defines the shared steps as common table expressions: the
+parsed forget list (``fl``), normalized zones (``z``, ``zk``), valid, in-window
+and selected trips (``valid``, ``win``, ``sel``), the labelled stages (``pl``,
+``dl``, ``bl``, ``loc``) and three intermediate reports.  Each ``NAME.sql`` holds
+the rest of one query - optional further expressions starting with a comma,
+then the final SELECT - over views named ``trips``, ``zones`` and
+``forget_list``.  Tests compare each Spark query with the SQL of the same name.
 """
 
 from __future__ import annotations
 
 from importlib import resources
 
+# Queries whose result is, by definition, that of another query.
+SAME_RESULT = {
+    "sink_report_csv": "fare_by_distance",
+    "stage_filtered_trips": "select_trips",
+    "erase_forgotten_taxis": "exclude_forgotten",
+    "report_run_restart": "report_run",
+    "stream_select_trips": "select_trips",
+    "stream_restart_exactly_once": "select_trips",
+    "stream_pickups_by_borough": "pickups_by_borough",
+    "stream_dropoff_stats_by_zone": "dropoff_stats_by_zone",
+    "stream_dedup_trips": "dedup_trips",
+}
+
+
+def _read(name: str) -> str:
+    return resources.files(__name__).joinpath(name).read_text(encoding="utf-8")
+
+
+def _compose(body: str) -> str:
+    return "WITH " + _read("_prelude.sql").strip() + "\n" + body.strip() + "\n"
+
 
 def oracle_queries() -> dict[str, str]:
-    """Map of query name to its reference SQL text."""
+    """Map of query name to its complete reference SQL text."""
     folder = resources.files(__name__)
-    return {
+    bodies = {
         entry.name[: -len(".sql")]: entry.read_text(encoding="utf-8")
         for entry in folder.iterdir()
-        if entry.name.endswith(".sql")
+        if entry.name.endswith(".sql") and not entry.name.startswith("_")
     }
+    out = {name: _compose(body) for name, body in bodies.items()}
+    for alias, target in SAME_RESULT.items():
+        out[alias] = out[target]
+    return out
