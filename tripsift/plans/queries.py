@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 from tripsift.functions.cells import normalized_cell
 from tripsift.operators import approximate, labelling, modeling, quality, reports, selection
 from tripsift.plans.inputs import load_inputs, new_run_folder, table_path
-from tripsift.plans.report_job import WRITTEN_REPORTS, run_reports, stage_labelled_trips, stage_filtered_trips as write_filtered
+from tripsift.plans.report_job import WRITTEN_REPORTS, run_reports
+from tripsift.plans.report_job import stage_filtered_trips as write_filtered
+from tripsift.plans.report_job import stage_labelled_trips as write_labelled
 from tripsift.plans.stages import build_stages
 from tripsift.schemas import TRIP_SCHEMA
 from tripsift.sources.readers import read_trips_parquet
@@ -318,11 +320,11 @@ def stage_filtered_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return spark.read.schema(TRIP_SCHEMA).parquet(folder)
 
 
-def stage_labelled_trips_query(spark: SparkSession, tables_dir: str) -> DataFrame:
+def stage_labelled_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the three labelled stages as staged tables; rows written per table."""
     root = new_run_folder(spark, "labelled_trips")
     names = ("pickup_labelled", "dropoff_labelled", "both_labelled")
-    return stage_labelled_trips(spark, load_inputs(spark, tables_dir), {n: f"{root}/{n}" for n in names})
+    return write_labelled(spark, load_inputs(spark, tables_dir), {n: f"{root}/{n}" for n in names})
 
 
 def quarantine_invalid_trips(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -6,6 +6,8 @@ from tripsift.sources.readers import (
     read_forget_list,
     read_trips_csv,
     read_trips_parquet,
+    normalize_zones,
+    parse_forget_list,
     read_zones,
     zones_lookup,
 )
@@ -18,6 +20,8 @@ __all__ = [
     "read_report_csv",
     "read_trips_csv",
     "read_trips_parquet",
+    "normalize_zones",
+    "parse_forget_list",
     "read_zones",
     "write_report_csv",
     "write_table",

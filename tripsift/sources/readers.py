@@ -79,10 +79,12 @@ def read_zones(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     One row per stored row (repeats kept): ``h3_index`` (hex, or NULL when the stored
     id is malformed), ``zone``, ``borough``, ``location_id``.
     """
-    raw = _read_lookup(spark, path, ZONES_SCHEMA, fmt)
-    return raw.select(
-        normalized_cell(F.col("h3_index")).alias("h3_index"), "zone", "borough", "location_id"
-    )
+    return normalize_zones(_read_lookup(spark, path, ZONES_SCHEMA, fmt))
+
+
+def normalize_zones(raw: DataFrame) -> DataFrame:
+    """Zone rows with ``h3_index`` converted from decimal text to hex (NULL if malformed)."""
+    return raw.select(normalized_cell(F.col("h3_index")).alias("h3_index"), "zone", "borough", "location_id")
 
 
 def zones_lookup(zones: DataFrame) -> DataFrame:
