@@ -77,9 +77,9 @@ def test_window_edges_are_inclusive_to_the_microsecond(spark):
 
 def test_selection_keeps_columns_order_and_repeats(spark):
     rows = [trip(), trip(), trip(taxi_id=5)]
-    trips = trips_df(spark, rows).select(*TRIP_COLUMNS, F.lit("x").alias("extra"))
+    trips = trips_df(spark, rows).select(*TRIP_COLUMNS, F.lit("x").alias("note"))
     selected = selection.select_trips(trips, ids_of(spark, ["5"]))
-    assert selected.columns == TRIP_COLUMNS + ["extra"]
+    assert selected.columns == TRIP_COLUMNS + ["note"]
     assert selected.count() == 2
     again = selection.select_trips(selected, ids_of(spark, ["5"]))
     assert again.count() == 2
