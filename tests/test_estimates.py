@@ -78,7 +78,7 @@ def brute_force_cap(distances: np.ndarray):
         rounds += 1
         trimmed = kept[kept <= cap]
         if len(trimmed) == len(kept):
-            return cap, rounds, int((distances <= cap).sum())
+            return cap, rounds, len(kept)
         kept = trimmed
 
 

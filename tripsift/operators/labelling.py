@@ -34,34 +34,55 @@ def _join_end(trips: DataFrame, lookup: DataFrame, end: str) -> DataFrame:
     return trips.join(lookup, trips[f"{end}_h3_index"] == lookup[key], "left").drop(key)
 
 
+def lookup_fits_broadcast(zones: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
+    """Measure once whether the zone lookup is small enough to broadcast."""
+    return bounded_rows(zones_lookup(zones), broadcast_rows)
+
+
 def label_end(
-    trips: DataFrame, zones: DataFrame, end: str, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    trips: DataFrame,
+    zones: DataFrame,
+    end: str,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast: bool | None = None,
 ) -> DataFrame:
-    """Add ``{end}_zone`` and ``{end}_borough`` for ``end`` in ('pickup', 'dropoff')."""
+    """Add ``{end}_zone`` and ``{end}_borough`` for ``end`` in ('pickup', 'dropoff').
+
+    ``broadcast`` passes a size decision already measured by
+    :func:`lookup_fits_broadcast`; when None the lookup is measured here.
+    """
     if end not in ENDS:
         raise ValueError(f"end must be one of {ENDS}, not {end!r}")
-    broadcast = bounded_rows(zones_lookup(zones), broadcast_rows)
+    if broadcast is None:
+        broadcast = lookup_fits_broadcast(zones, broadcast_rows)
     return _join_end(trips, _end_lookup(zones, end, broadcast), end)
 
 
-def label_pickups(trips: DataFrame, zones: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def label_pickups(
+    trips: DataFrame, zones: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS, broadcast: bool | None = None
+) -> DataFrame:
     """Trips plus the zone and borough of their pickup cell."""
-    return label_end(trips, zones, "pickup", broadcast_rows)
+    return label_end(trips, zones, "pickup", broadcast_rows, broadcast)
 
 
-def label_dropoffs(trips: DataFrame, zones: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def label_dropoffs(
+    trips: DataFrame, zones: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS, broadcast: bool | None = None
+) -> DataFrame:
     """Trips plus the zone and borough of their dropoff cell."""
-    return label_end(trips, zones, "dropoff", broadcast_rows)
+    return label_end(trips, zones, "dropoff", broadcast_rows, broadcast)
 
 
-def label_both_ends(trips: DataFrame, zones: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+def label_both_ends(
+    trips: DataFrame, zones: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS, broadcast: bool | None = None
+) -> DataFrame:
     """Trips labelled at both ends: one row per (pickup match, dropoff match) pair.
 
     An end without a match contributes one NULL pair, so a trip whose two cells are
     each listed twice yields four rows.  The lookup's size is measured once for both
     joins.
     """
-    broadcast = bounded_rows(zones_lookup(zones), broadcast_rows)
+    if broadcast is None:
+        broadcast = lookup_fits_broadcast(zones, broadcast_rows)
     labelled = _join_end(trips, _end_lookup(zones, "pickup", broadcast), "pickup")
     return _join_end(labelled, _end_lookup(zones, "dropoff", broadcast), "dropoff")
 

@@ -8,7 +8,6 @@ plain aggregations.
 
 from __future__ import annotations
 
-import datetime as dt
 import math
 from fractions import Fraction
 
@@ -27,27 +26,34 @@ def _distance_histogram(located: DataFrame) -> DataFrame:
     )
 
 
-def _search_cap(histogram: DataFrame, sigmas: float) -> tuple[float | None, int]:
-    """Run the trimming rounds on a (distance, count) histogram; returns (cap, rounds)."""
+def _search_cap(histogram: DataFrame, sigmas: float) -> tuple[float | None, int, float | None]:
+    """Run the trimming rounds on a (distance, count) histogram.
+
+    Returns (cap of the last round, rounds, bound) where ``bound`` is the smallest
+    cap so far: rows only ever leave, so the kept rows are those at most ``bound``.
+    One small aggregation per round: the rows a round keeps are exactly the rows
+    the next round measures, so a round whose count equals the previous one shows
+    that the previous cap removed nothing.
+    """
     cap: float | None = None
+    bound: float | None = None
     rounds = 0
-    kept = histogram
+    previous_n = None
+    c = F.col("c").cast("decimal(38,0)")
     while True:
-        c = F.col("c").cast("decimal(38,0)")
+        kept = histogram if bound is None else histogram.where(F.col("trip_distance") <= F.lit(bound))
         row = kept.agg(
             F.sum(c).alias("n"), F.sum(c * F.col("u")).alias("s1"), F.sum(c * F.col("u") * F.col("u")).alias("s2")
         ).first()
         n = int(row["n"] or 0)
-        if n == 0:
-            return cap, rounds
+        if n == 0 or n == previous_n:
+            return cap, rounds, bound
         mean = Fraction(int(row["s1"]), n)
         var = Fraction(int(row["s2"]), n) - mean * mean
         cap = (float(mean) + sigmas * math.sqrt(max(float(var), 0.0))) / 100.0
+        bound = cap if bound is None else min(bound, cap)
         rounds += 1
-        trimmed = kept.where(F.col("trip_distance") <= F.lit(cap))
-        if int(trimmed.agg(F.sum("c")).first()[0] or 0) == n:
-            return cap, rounds
-        kept = trimmed
+        previous_n = n
 
 
 def distance_cap_search(located: DataFrame, sigmas: float = 3.0) -> DataFrame:
@@ -60,7 +66,7 @@ def distance_cap_search(located: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """
     histogram = _distance_histogram(located).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        cap, rounds = _search_cap(histogram, sigmas)
+        cap, rounds, bound = _search_cap(histogram, sigmas)
     finally:
         histogram.unpersist()
     if cap is None:
@@ -70,12 +76,12 @@ def distance_cap_search(located: DataFrame, sigmas: float = 3.0) -> DataFrame:
             F.lit(None).cast("long").alias("kept_trips"),
             F.lit(None).cast("long").alias("dropped_trips"),
         )
-    d = F.col("trip_distance")
+    kept = F.col("trip_distance") <= F.lit(bound)
     return located.agg(
         F.lit(cap).alias("cap"),
         F.lit(rounds).cast("int").alias("rounds"),
-        F.sum(F.when(d <= F.lit(cap), 1).otherwise(0)).cast("long").alias("kept_trips"),
-        F.sum(F.when(d <= F.lit(cap), 0).otherwise(1)).cast("long").alias("dropped_trips"),
+        F.sum(F.when(kept, 1).otherwise(0)).cast("long").alias("kept_trips"),
+        F.sum(F.when(kept, 0).otherwise(1)).cast("long").alias("dropped_trips"),
     )
 
 

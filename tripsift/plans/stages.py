@@ -31,11 +31,12 @@ def build_stages(
     """Chain selection and labelling; ``selected`` may be a persisted selection to reuse."""
     if selected is None:
         selected = selection.select_trips(inputs.trips, inputs.forget.ids, start, end)
-    both = labelling.label_both_ends(selected, inputs.zones)
+    broadcast = labelling.lookup_fits_broadcast(inputs.zones)
+    both = labelling.label_both_ends(selected, inputs.zones, broadcast=broadcast)
     return Stages(
         selected=selected,
-        pickup_labelled=labelling.label_pickups(selected, inputs.zones),
-        dropoff_labelled=labelling.label_dropoffs(selected, inputs.zones),
+        pickup_labelled=labelling.label_pickups(selected, inputs.zones, broadcast=broadcast),
+        dropoff_labelled=labelling.label_dropoffs(selected, inputs.zones, broadcast=broadcast),
         both_labelled=both,
         located=labelling.fully_located(both),
     )
