@@ -103,10 +103,11 @@ def approx_top_routes(located: DataFrame, support: float = 0.002, error: float =
     """
     counters = int(math.ceil(2.0 / error))
     summaries = located.select("pickup_zone", "dropoff_zone").mapInPandas(_misra_gries(counters), SUMMARY_SCHEMA)
-    total = summaries.where(F.col("is_total")).agg(F.sum("n")).scalar()
-    merged = (
-        summaries.where(~F.col("is_total"))
-        .groupBy("pickup_zone", "dropoff_zone")
-        .agg(F.sum("n").cast("long").alias("approx_trips"))
+    # Partition totals are merged with the routes, so the total and the routes
+    # share one aggregation (and one run of the summaries).
+    merged = summaries.groupBy("pickup_zone", "dropoff_zone", "is_total").agg(
+        F.sum("n").cast("long").alias("approx_trips")
     )
-    return merged.where(F.col("approx_trips") >= F.lit(support - error) * total)
+    total = merged.where(F.col("is_total")).agg(F.sum("approx_trips")).scalar()
+    routes = merged.where(~F.col("is_total")).select("pickup_zone", "dropoff_zone", "approx_trips")
+    return routes.where(F.col("approx_trips") >= F.lit(support - error) * total)

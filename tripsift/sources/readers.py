@@ -65,7 +65,7 @@ def read_trips_csv(spark: SparkSession, path: str, schema: T.StructType = BOTH_L
     return read_csv(spark, path, schema)
 
 
-def _read_lookup(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> DataFrame:
+def read_lookup(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> DataFrame:
     if fmt == "csv":
         return read_csv(spark, path, schema)
     if fmt == "parquet":
@@ -79,7 +79,7 @@ def read_zones(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFram
     One row per stored row (repeats kept): ``h3_index`` (hex, or NULL when the stored
     id is malformed), ``zone``, ``borough``, ``location_id``.
     """
-    return normalize_zones(_read_lookup(spark, path, ZONES_SCHEMA, fmt))
+    return normalize_zones(read_lookup(spark, path, ZONES_SCHEMA, fmt))
 
 
 def normalize_zones(raw: DataFrame) -> DataFrame:
@@ -113,7 +113,7 @@ def read_forget_list(spark: SparkSession, path: str, fmt: str = "parquet") -> Fo
     entries are not dropped silently: they are returned aside, so that a job can
     store and count them.
     """
-    raw = _read_lookup(spark, path, FORGET_LIST_SCHEMA, fmt)
+    raw = read_lookup(spark, path, FORGET_LIST_SCHEMA, fmt)
     return parse_forget_list(raw)
 
 
