@@ -127,3 +127,20 @@ def test_erasure_rewrites_table_and_is_idempotent(spark, scratch):
     kept = sorted((r.taxi_id for r in read_versioned_table(spark, root).collect()), key=lambda v: (v is None, v))
     assert kept == [1, None]
     assert superseded(spark, root).count() == 1
+
+
+def test_command_line_writes_reports(spark, data_dir, scratch):
+    from tripsift.__main__ import main
+
+    inputs = load_inputs(spark, f"{data_dir}/sf0.001")
+    write_table(inputs.zones_raw, scratch + "/zones", fmt="csv")
+    write_table(inputs.forget_raw, scratch + "/forget", fmt="csv")
+    main([
+        "--trips", f"{data_dir}/sf0.001/trips.parquet",
+        "--zones", scratch + "/zones",
+        "--forget", scratch + "/forget",
+        "--out", scratch + "/out",
+    ])
+    fares = read_report_csv(spark, scratch + "/out/fare_by_distance", reports.fare_by_distance(build_stages(inputs).located).schema)
+    assert fares.collect() == reports.fare_by_distance(build_stages(inputs).located).collect()
+    assert len(data_files(scratch + "/out/malformed_forget_list")) == 1
