@@ -144,3 +144,11 @@ def test_command_line_writes_reports(spark, data_dir, scratch):
     fares = read_report_csv(spark, scratch + "/out/fare_by_distance", reports.fare_by_distance(build_stages(inputs).located).schema)
     assert fares.collect() == reports.fare_by_distance(build_stages(inputs).located).collect()
     assert len(data_files(scratch + "/out/malformed_forget_list")) == 1
+
+
+def test_forget_list_without_header_fails(spark, scratch):
+    path = scratch + "/nohead.csv"
+    with open(path, "w") as fh:
+        fh.write("11120\n11128\n")
+    with pytest.raises(Exception):
+        read_forget_list(spark, path, fmt="csv").ids.collect()

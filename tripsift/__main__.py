@@ -39,7 +39,7 @@ def main(argv: list[str] | None = None) -> None:
 
     spark = configure(SparkSession.builder.appName("tripsift-reports")).getOrCreate()
     zones_raw = read_lookup(spark, args.zones, ZONES_SCHEMA, args.zones_format)
-    forget_raw = read_lookup(spark, args.forget, FORGET_LIST_SCHEMA, args.forget_format)
+    forget_raw = read_lookup(spark, args.forget, FORGET_LIST_SCHEMA, args.forget_format, check_header=True)
     inputs = TripInputs(
         trips=read_trips_parquet(spark, args.trips, valid_only=False),
         zones_raw=zones_raw,

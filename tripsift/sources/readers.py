@@ -41,17 +41,20 @@ def read_trips_parquet(spark: SparkSession, path: str, valid_only: bool = True)
     return trips
 
 
-def read_csv(spark: SparkSession, path: str, schema: T.StructType, strict: bool = False) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: T.StructType, strict: bool = False, check_header: bool = False
+) -> DataFrame:
     """Read comma-separated text with a header line, binding columns by position.
 
-    The header is skipped, not matched against ``schema``.  With ``strict`` a field
-    that does not parse under its declared type fails the read instead of becoming
-    NULL.
+    The header is skipped; with ``check_header`` its names must equal the schema's
+    (case-insensitively), so a file that lacks a header fails instead of losing
+    its first row.  With ``strict`` a field that does not parse under its declared
+    type fails the read instead of becoming NULL.
     """
     reader = (
         spark.read.schema(schema)
         .option("header", True)
-        .option("enforceSchema", True)
+        .option("enforceSchema", not check_header)
         .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
         .option("escape", '"')
         .option("multiLine", True)
@@ -65,9 +68,12 @@ def read_trips_csv(spark: SparkSession, path: str, schema: T.StructType = BOTH_L
     return read_csv(spark, path, schema)
 
 
-def read_lookup(spark: SparkSession, path: str, schema: T.StructType, fmt: str) -> DataFrame:
+def read_lookup(
+    spark: SparkSession, path: str, schema: T.StructType, fmt: str, check_header: bool = False
+) -> DataFrame:
+    """A lookup table as Parquet (bound by name) or CSV with a header (bound by position)."""
     if fmt == "csv":
-        return read_csv(spark, path, schema)
+        return read_csv(spark, path, schema, check_header=check_header)
     if fmt == "parquet":
         return spark.read.schema(schema).parquet(path)
     raise ValueError(f"unsupported lookup format {fmt!r}")
@@ -113,7 +119,7 @@ def read_forget_list(spark: SparkSession, path: str, fmt: str = "parquet") -> Fo
     entries are not dropped silently: they are returned aside, so that a job can
     store and count them.
     """
-    raw = read_lookup(spark, path, FORGET_LIST_SCHEMA, fmt)
+    raw = read_lookup(spark, path, FORGET_LIST_SCHEMA, fmt, check_header=True)
     return parse_forget_list(raw)
 
 
