@@ -1,8 +1,8 @@
 """Command line for the whole report job.
 
-    spark-submit --py-files tripsift.zip -m tripsift \\
-        --trips s3://.../trips --zones s3://.../zones.csv --zones-format csv \\
-        --forget s3://.../forget.csv --forget-format csv --out s3://.../reports
+    spark-submit --py-files tripsift.zip tripsift/__main__.py \\
+        --trips /data/trips --zones /data/zones.csv --zones-format csv \\
+        --forget /data/forget.csv --forget-format csv --out /data/reports
 
 Writes one folder per report under ``--out`` (``fare_by_distance``,
 ``pickups_by_zone``, ``pickups_by_borough``, ``dropoff_stats_by_zone``,

@@ -11,7 +11,6 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -26,6 +25,15 @@ def _distance_histogram(located: DataFrame) -> DataFrame:
     )
 
 
+def _checkpointed_histogram(located: DataFrame) -> DataFrame:
+    """The histogram, written once to the session's checkpoint folder.
+
+    Every trimming round reads it; the checkpoint cuts its lineage, so a lost
+    executor costs a re-read of the small histogram, not a rerun of the trip joins.
+    """
+    return _distance_histogram(located).checkpoint(eager=True)
+
+
 def _search_cap(histogram: DataFrame, sigmas: float) -> tuple[float | None, int, float | None]:
     """Run the trimming rounds on a (distance, count) histogram.
 
@@ -64,11 +72,7 @@ def distance_cap_search(located: DataFrame, sigmas: float = 3.0) -> DataFrame:
     when a round removes nothing.  One row: cap, rounds, kept_trips,
     dropped_trips; none for empty input.  Sums are exact (distances in hundredths).
     """
-    histogram = _distance_histogram(located).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        cap, rounds, bound = _search_cap(histogram, sigmas)
-    finally:
-        histogram.unpersist()
+    cap, rounds, bound = _search_cap(_checkpointed_histogram(located), sigmas)
     if cap is None:
         return located.limit(0).select(
             F.lit(None).cast("double").alias("cap"),
@@ -87,11 +91,7 @@ def distance_cap_search(located: DataFrame, sigmas: float = 3.0) -> DataFrame:
 
 def distance_cap(located: DataFrame, sigmas: float = 3.0) -> float | None:
     """The cap found by :func:`distance_cap_search`, or None for empty input."""
-    histogram = _distance_histogram(located).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return _search_cap(histogram, sigmas)[0]
-    finally:
-        histogram.unpersist()
+    return _search_cap(_checkpointed_histogram(located), sigmas)[0]
 
 
 def fare_by_distance_capped(located: DataFrame, sigmas: float = 3.0) -> DataFrame:
