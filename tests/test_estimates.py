@@ -111,7 +111,7 @@ def test_fare_model_beats_the_mean_on_held_out_trips(stages):
     metrics = {r.split: r for r in modeling.fare_estimate_model(stages.located).collect()}
     test = metrics["test"]
     assert test.rows > 0
-    assert test.rmse < 0.8 * test.baseline_rmse
+    assert test.rmse < 0.8 * test.mean_predictor_rmse
     assert test.r2 > 0.3
 
 

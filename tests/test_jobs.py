@@ -88,6 +88,7 @@ def test_csv_reader_binds_by_position(spark, scratch):
 
 def test_forget_list_csv_reader_sets_junk_aside(spark, scratch):
     path = scratch + "/f.csv"
+    # Made-up erasure requests, one of them deliberately malformed.
     with open(path, "w") as fh:
         fh.write("taxi_id\n11120\n x2\n 42 \n\n")
     parsed = read_forget_list(spark, path, fmt="csv")
@@ -148,6 +149,7 @@ def test_command_line_writes_reports(spark, data_dir, scratch):
 
 def test_forget_list_without_header_fails(spark, scratch):
     path = scratch + "/nohead.csv"
+    # Made-up erasure requests written without their header line.
     with open(path, "w") as fh:
         fh.write("11120\n11128\n")
     with pytest.raises(Exception):

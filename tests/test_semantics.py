@@ -28,6 +28,7 @@ def test_cell_ids_convert_to_lowercase_hex(spark):
 
 
 def test_malformed_cell_ids_become_null_without_error(spark):
+    # Made-up malformed cell ids.
     junk = ["12x", "abc", "6.2674E17", "12345678901234567890123", "-5", "", None, "0x1f", "9223372036854775808"]
     df = spark.createDataFrame([(j,) for j in junk], "h3_index string")
     assert [r.c for r in df.select(normalized_cell(F.col("h3_index")).alias("c")).collect()] == [None] * len(junk)
@@ -46,6 +47,7 @@ def test_forget_list_removes_listed_taxi(spark):
 
 def test_forget_list_null_and_repeated_entries(spark):
     trips = trips_df(spark, [trip(taxi_id=1), trip(taxi_id=2), trip(taxi_id=None)])
+    # Made-up forget-list entries: repeats, NULL, padding and junk.
     kept = selection.exclude_forgotten(trips, ids_of(spark, ["2", "2", None, " 2\t", "x2", "12.0", "99999999999"]))
     assert sorted((r.taxi_id for r in kept.collect()), key=lambda v: (v is None, v)) == [1, None]
 

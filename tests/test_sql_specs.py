@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns the same multiset of rows as DuckDB."""
+"""Every query with specification SQL returns the same multiset of rows as DuckDB."""
 
 from __future__ import annotations
 
@@ -13,14 +13,14 @@ LIBRARY = sorted(name for name in SQL if hasattr(queries, name))
 ORDERED = {"fare_by_distance": "trip_distance", "average_trips_by_hour": "hour_of_day"}
 
 
-def test_every_reference_query_is_covered():
+def test_every_specified_query_is_covered():
     # Queries whose inputs are prepared outside the library are compared elsewhere.
     assert len(LIBRARY) >= 45
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("name", LIBRARY)
-def test_matches_reference(spark, data_dir, folder, name):
+def test_matches_specification(spark, data_dir, folder, name):
     tables = f"{data_dir}/{folder}"
     got = spark_rows(getattr(queries, name)(spark, tables))
     want = duckdb_result(tables, SQL[name])
@@ -35,7 +35,7 @@ def test_matches_reference(spark, data_dir, folder, name):
 @pytest.mark.parametrize(
     "name", ["fare_by_distance", "dropoff_stats_by_zone", "average_trips_by_hour", "stage_audit", "validate_inputs"]
 )
-def test_matches_reference_larger(spark, data_dir, name):
+def test_matches_specification_larger(spark, data_dir, name):
     tables = f"{data_dir}/sf0.01"
     extra, missing = diff(spark_rows(getattr(queries, name)(spark, tables)), duckdb_result(tables, SQL[name]))
     assert not extra and not missing

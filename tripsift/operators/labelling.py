@@ -3,7 +3,7 @@
 A trip end's cell is looked up in the normalized zone table by exact string
 equality.  The lookups are left joins, so a trip without a match keeps one row
 with NULL labels, while a cell listed k times yields k rows (no deduplication is
-implied by the lookup's contract).  The lookup is small and does not grow with
+promised by the lookup).  The lookup is small and does not grow with
 the trips, so after a measured size check it is broadcast and both ends are
 labelled inside one map stage, with no shuffle of the trips.
 """

@@ -147,7 +147,7 @@ def fare_estimate_model(located: DataFrame, seed: int = 42, test_fraction: float
             F.sqrt(F.avg(err * err)).alias("rmse"),
             F.avg(F.abs(err)).alias("mae"),
             (F.lit(1.0) - F.sum(err * err) / F.sum((F.col("label") - F.lit(train_mean)) ** 2)).alias("r2"),
-            F.sqrt(F.avg(base * base)).alias("baseline_rmse"),
+            F.sqrt(F.avg(base * base)).alias("mean_predictor_rmse"),
         )
 
     return metrics("train", train).unionByName(metrics("test", test))

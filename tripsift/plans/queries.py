@@ -33,7 +33,7 @@ def scan_trips_parquet(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def conform_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The trip table checked against the declared 22-column contract."""
+    """The trip table checked against the declared 22-column schema."""
     from tripsift.schemas import conform
 
     return conform(spark.read.parquet(table_path(tables_dir, "trips")), TRIP_SCHEMA)

@@ -1,4 +1,4 @@
-"""Fixed schemas of the inputs and staged tables, and a schema contract check.
+"""Fixed schemas of the inputs and staged tables, and a schema check.
 
 Schemas are declared, never inferred: trips bind by name from Parquet, the
 comma-separated lookups bind by position.

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the queries return.
+"""Specification SQL (DuckDB dialect) stating what the queries return.
 
 ``_prelude.sql`` defines the shared steps as common table expressions: the
 parsed forget list (``fl``), normalized zones (``z``, ``zk``), valid, in-window
@@ -36,7 +36,7 @@ def _compose(body: str) -> str:
 
 
 def oracle_queries() -> dict[str, str]:
-    """Map of query name to its complete reference SQL text."""
+    """Map of query name to its complete specification SQL text."""
     folder = resources.files(__name__)
     bodies = {
         entry.name[: -len(".sql")]: entry.read_text(encoding="utf-8")

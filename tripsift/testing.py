@@ -1,4 +1,4 @@
-"""Helpers to compare a Spark result with a DuckDB reference result as multisets."""
+"""Helpers to compare a Spark result with the result of its DuckDB specification, as multisets."""
 
 from __future__ import annotations
 
@@ -54,7 +54,7 @@ def spark_rows(df: DataFrame) -> pd.DataFrame:
     return pd.DataFrame([tuple(r) for r in rows], columns=df.columns, dtype=object)
 
 
-def diff(spark_df: pd.DataFrame, reference: pd.DataFrame, places: int = 6) -> tuple[Counter, Counter]:
-    """(rows only in the Spark result, rows only in the reference), compared as multisets."""
-    a, b = rows_of(spark_df, places), rows_of(reference, places)
+def diff(spark_df: pd.DataFrame, expected: pd.DataFrame, places: int = 6) -> tuple[Counter, Counter]:
+    """(rows only in the Spark result, rows only in the expected result), compared as multisets."""
+    a, b = rows_of(spark_df, places), rows_of(expected, places)
     return a - b, b - a
