@@ -154,3 +154,17 @@ def test_forget_list_without_header_fails(spark, scratch):
         fh.write("11120\n11128\n")
     with pytest.raises(Exception):
         read_forget_list(spark, path, fmt="csv").ids.collect()
+
+
+def test_report_queries_write_one_file(spark, data_dir):
+    from tripsift.plans import queries
+    from tripsift.plans.inputs import shared_folder
+
+    root = shared_folder(spark).removeprefix("file:")
+    before = set(glob.glob(f"{root}/tripsift-pickups_by_zone-*"))
+    rows = queries.pickups_by_zone(spark, f"{data_dir}/sf0.001").collect()
+    created = set(glob.glob(f"{root}/tripsift-pickups_by_zone-*")) - before
+    assert len(created) == 1
+    files = data_files(created.pop())
+    assert len(files) == 1
+    assert len(open(files[0]).read().splitlines()) == len(rows) + 1

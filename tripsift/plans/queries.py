@@ -96,28 +96,53 @@ def fully_located_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- reports -------------------------------------------------------------------
 
 
-def fare_by_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _write_report(spark: SparkSession, name: str, report: DataFrame, order_by: list[str] | None = None) -> DataFrame:
+    """Save a report once, write it as a one-file CSV report, and return the saved rows.
+
+    The report is checkpointed into the session's checkpoint folder, so it is
+    computed once, both the CSV file and the returned rows come from the same
+    values, and the returned DataFrame does not recompute the trips.
+    """
+    saved = report.checkpoint(eager=True)
+    write_report_csv(saved, new_run_folder(spark, name), order_by=order_by)
+    return saved
+
+
+def _fares(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.fare_by_distance(build_stages(load_inputs(spark, tables_dir)).located)
 
 
+def fare_by_distance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fare by distance bin, written as a CSV report sorted by bin."""
+    return _write_report(spark, "fare_by_distance", _fares(spark, tables_dir), ["trip_distance"])
+
+
 def longest_distance_bin(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.longest_distance_bin(fare_by_distance(spark, tables_dir))
+    return reports.longest_distance_bin(_fares(spark, tables_dir))
 
 
 def pickups_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.pickups_by(build_stages(load_inputs(spark, tables_dir)).pickup_labelled, "zone")
+    """Pickups per zone, written as a CSV report."""
+    pickups = build_stages(load_inputs(spark, tables_dir)).pickup_labelled
+    return _write_report(spark, "pickups_by_zone", reports.pickups_by(pickups, "zone"))
 
 
 def pickups_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.pickups_by(build_stages(load_inputs(spark, tables_dir)).pickup_labelled, "borough")
+    """Pickups per borough, written as a CSV report."""
+    pickups = build_stages(load_inputs(spark, tables_dir)).pickup_labelled
+    return _write_report(spark, "pickups_by_borough", reports.pickups_by(pickups, "borough"))
 
 
 def dropoff_stats_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.dropoff_stats_by(build_stages(load_inputs(spark, tables_dir)).dropoff_labelled, "zone")
+    """Dropoff count, mean fare and distance per zone, written as a CSV report."""
+    dropoffs = build_stages(load_inputs(spark, tables_dir)).dropoff_labelled
+    return _write_report(spark, "dropoff_stats_by_zone", reports.dropoff_stats_by(dropoffs, "zone"))
 
 
 def dropoff_stats_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.dropoff_stats_by(build_stages(load_inputs(spark, tables_dir)).dropoff_labelled, "borough")
+    """Dropoff count, mean fare and distance per borough, written as a CSV report."""
+    dropoffs = build_stages(load_inputs(spark, tables_dir)).dropoff_labelled
+    return _write_report(spark, "dropoff_stats_by_borough", reports.dropoff_stats_by(dropoffs, "borough"))
 
 
 def route_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,7 +150,8 @@ def route_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def top_destinations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.top_destinations(route_counts(spark, tables_dir), k=5)
+    """Up to five top destinations per pickup zone, written as a CSV report."""
+    return _write_report(spark, "top_destinations", reports.top_destinations(route_counts(spark, tables_dir), k=5))
 
 
 def route_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -298,7 +324,7 @@ def sink_report_csv(spark: SparkSession, tables_dir: str) -> DataFrame:
     The second write replaces the first, leaving one file; the rows come back in
     bin order.
     """
-    report = fare_by_distance(spark, tables_dir)
+    report = _fares(spark, tables_dir)
     folder = new_run_folder(spark, "fare_by_distance")
     write_report_csv(report, folder, order_by=["trip_distance"])
     write_report_csv(report, folder, order_by=["trip_distance"])
