@@ -27,3 +27,17 @@ def bounded_rows(df: DataFrame, limit: int) -> bool:
 def broadcast_if_bounded(df: DataFrame, limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
     """``df`` with a broadcast hint when its measured size is within ``limit`` rows."""
     return F.broadcast(df) if bounded_rows(df, limit) else df
+
+
+def bounded_rows_each(frames: dict[str, DataFrame], limit: int) -> dict[str, bool]:
+    """:func:`bounded_rows` for several DataFrames, measured in one Spark job.
+
+    Each input contributes at most ``limit + 1`` tagged rows to a union that is
+    counted per tag, so one small job decides every broadcast of a query.
+    """
+    parts = [df.limit(limit + 1).select(F.lit(name).alias("_lookup")) for name, df in frames.items()]
+    union = parts[0]
+    for part in parts[1:]:
+        union = union.unionAll(part)
+    counts = {row["_lookup"]: row["n"] for row in union.groupBy("_lookup").agg(F.count(F.lit(1)).alias("n")).collect()}
+    return {name: counts.get(name, 0) <= limit for name in frames}

@@ -56,8 +56,16 @@ def trips_in_window(trips: DataFrame, start: dt.date = DEFAULT_START, end: dt.da
     return trips.where(valid_distance(trips) & pickup_in_window(trips, start, end))
 
 
+def forget_lookup(forget_ids: DataFrame) -> DataFrame:
+    """The valid ids of a forget list as the anti join's lookup side."""
+    return forget_ids.select(F.col("taxi_id").alias("_forget_taxi_id")).where(F.col("_forget_taxi_id").isNotNull())
+
+
 def exclude_forgotten(
-    trips: DataFrame, forget_ids: DataFrame, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+    trips: DataFrame,
+    forget_ids: DataFrame,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """Remove every trip whose ``taxi_id`` is on the forget list.
 
@@ -66,10 +74,14 @@ def exclude_forgotten(
     NOT EXISTS semantics: a trip with NULL ``taxi_id`` stays, and repeated ids have
     no further effect.  The id list is broadcast when its measured size is within
     ``broadcast_rows``; otherwise the anti join shuffles and adaptive execution
-    splits partitions of heavily active taxis.
+    splits partitions of heavily active taxis.  ``broadcast`` passes a size
+    decision already measured; when None the list is measured here.
     """
-    ids = forget_ids.select(F.col("taxi_id").alias("_forget_taxi_id")).where(F.col("_forget_taxi_id").isNotNull())
-    ids = broadcast_if_bounded(ids, broadcast_rows)
+    ids = forget_lookup(forget_ids)
+    if broadcast is None:
+        ids = broadcast_if_bounded(ids, broadcast_rows)
+    elif broadcast:
+        ids = F.broadcast(ids)
     return trips.join(ids, trips["taxi_id"] == ids["_forget_taxi_id"], "left_anti")
 
 
@@ -79,9 +91,10 @@ def select_trips(
     start: dt.date = DEFAULT_START,
     end: dt.date = DEFAULT_END,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+    broadcast: bool | None = None,
 ) -> DataFrame:
     """The trips every report starts from: valid, in the window, not forgotten."""
-    return exclude_forgotten(trips_in_window(trips, start, end), forget_ids, broadcast_rows)
+    return exclude_forgotten(trips_in_window(trips, start, end), forget_ids, broadcast_rows, broadcast)
 
 
 def forgotten_flag(

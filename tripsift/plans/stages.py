@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from tripsift.operators import labelling, selection
+from tripsift.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_rows_each
+from tripsift.sources.readers import zones_lookup
 from tripsift.plans.inputs import TripInputs
 
 
@@ -28,10 +30,18 @@ def build_stages(
     end: dt.date = selection.DEFAULT_END,
     selected: DataFrame | None = None,
 ) -> Stages:
-    """Chain selection and labelling; ``selected`` may be a persisted selection to reuse."""
+    """Chain selection and labelling; ``selected`` may be a persisted selection to reuse.
+
+    Both lookups (zone cells and forget-list ids) are measured in one small job,
+    which decides whether each is broadcast.
+    """
+    fits = bounded_rows_each(
+        {"zones": zones_lookup(inputs.zones), "forget": selection.forget_lookup(inputs.forget.ids)},
+        DEFAULT_BROADCAST_ROWS,
+    )
     if selected is None:
-        selected = selection.select_trips(inputs.trips, inputs.forget.ids, start, end)
-    broadcast = labelling.lookup_fits_broadcast(inputs.zones)
+        selected = selection.select_trips(inputs.trips, inputs.forget.ids, start, end, broadcast=fits["forget"])
+    broadcast = fits["zones"]
     both = labelling.label_both_ends(selected, inputs.zones, broadcast=broadcast)
     return Stages(
         selected=selected,
