@@ -99,12 +99,15 @@ def test_distance_cap_on_odd_values(spark):
     assert modeling.distance_cap_search(located.limit(0)).count() == 0
 
 
-def test_capped_fares_leave_out_outliers(stages):
-    capped = modeling.fare_by_distance_capped(stages.located)
-    cap = modeling.distance_cap_search(stages.located).first().cap
-    assert capped.agg(F.max("trip_distance")).first()[0] <= round(cap) + 1
-    total = capped.agg(F.sum("number_of_trips")).first()[0]
-    assert total == modeling.distance_cap_search(stages.located).first().kept_trips
+def test_capped_fares_match_brute_force(spark, stages):
+    from tripsift.operators.reports import fare_by_distance
+
+    capped = [tuple(r) for r in modeling.fare_by_distance_capped(stages.located).collect()]
+    rows = stages.located.select("trip_distance", "total_amount").collect()
+    cap, _, _ = brute_force_cap(np.array([r.trip_distance for r in rows]))
+    kept = spark.createDataFrame([tuple(r) for r in rows if r.trip_distance <= cap], "trip_distance double, total_amount double")
+    assert capped == [tuple(r) for r in fare_by_distance(kept).collect()]
+    assert [r[0] for r in capped] == sorted(r[0] for r in capped)
 
 
 def test_fare_model_beats_the_mean_on_held_out_trips(stages):
