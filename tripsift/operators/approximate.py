@@ -103,10 +103,13 @@ def approx_top_routes(located: DataFrame, support: float = 0.002, error: float =
     """
     counters = int(math.ceil(2.0 / error))
     summaries = located.select("pickup_zone", "dropoff_zone").mapInPandas(_misra_gries(counters), SUMMARY_SCHEMA)
-    # Partition totals are merged with the routes, so the total and the routes
-    # share one aggregation (and one run of the summaries).
-    merged = summaries.groupBy("pickup_zone", "dropoff_zone", "is_total").agg(
-        F.sum("n").cast("long").alias("approx_trips")
+    # Partition totals are merged with the routes, and the merged summaries (at
+    # most one row per route) are checkpointed once, so the total and the routes
+    # read the same saved rows and the summaries run once.
+    merged = (
+        summaries.groupBy("pickup_zone", "dropoff_zone", "is_total")
+        .agg(F.sum("n").cast("long").alias("approx_trips"))
+        .checkpoint(eager=True)
     )
     total = merged.where(F.col("is_total")).agg(F.sum("approx_trips")).scalar()
     routes = merged.where(~F.col("is_total")).select("pickup_zone", "dropoff_zone", "approx_trips")

@@ -120,13 +120,16 @@ def fare_estimate_model(located: DataFrame, seed: int = 42, test_fraction: float
     rows = located.where(F.col("total_amount").isNotNull() & (F.col("total_amount") >= 0))
     if cap is not None:
         rows = rows.where(F.col("trip_distance") <= F.lit(cap))
+    # The narrow model input is saved once to the checkpoint folder: fitting and
+    # scoring read it several times, and a saved input keeps the random split
+    # stable if a task is retried.
     rows = rows.select(
         F.col("trip_distance").alias("distance"),
         hour_of_day(F.col("tpep_pickup_datetime")).alias("hour"),
         "pickup_zone",
         "dropoff_zone",
         F.col("total_amount").alias("label"),
-    )
+    ).checkpoint(eager=True)
     train, test = rows.randomSplit([1.0 - test_fraction, test_fraction], seed=seed)
     stages = [
         StringIndexer(inputCols=["pickup_zone", "dropoff_zone"], outputCols=["pz_i", "dz_i"], handleInvalid="keep"),
@@ -164,10 +167,14 @@ def demand_forecast_by_zone_hour(pickup_labelled: DataFrame, recent_days: int =
     """
     rows = pickup_labelled.where(F.col("pickup_zone").isNotNull())
     ts = F.col("tpep_pickup_datetime")
-    daily = rows.groupBy(
-        F.col("pickup_zone").alias("zone"), pickup_date(ts).alias("d"), hour_of_day(ts).alias("hour")
-    ).agg(F.count(F.lit(1)).alias("n"))
-    days = rows.select(pickup_date(ts).alias("d")).distinct()
+    # Counts per zone, date and hour (bounded by zones x days x 24), saved once so
+    # the scalar steps below do not rerun the selection and labelling.
+    daily = (
+        rows.groupBy(F.col("pickup_zone").alias("zone"), pickup_date(ts).alias("d"), hour_of_day(ts).alias("hour"))
+        .agg(F.count(F.lit(1)).alias("n"))
+        .checkpoint(eager=True)
+    )
+    days = daily.select("d").distinct()
     last_day = days.agg(F.max("d")).scalar()
     target = F.date_add(last_day, 1)
     recent_start = F.date_sub(last_day, recent_days - 1)
