@@ -112,7 +112,6 @@ def fare_estimate_model(located: DataFrame, seed: int = 42, test_fraction: float
     the RMSE of always predicting the training mean.
     """
     from pyspark.ml import Pipeline
-    from pyspark.ml.evaluation import RegressionEvaluator
     from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
     from pyspark.ml.regression import LinearRegression
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripsift.functions.cells import normalized_cell
-from tripsift.operators import approximate, labelling, modeling, quality, reports, selection
+from tripsift.operators import approximate, modeling, quality, reports, selection
 from tripsift.plans.inputs import load_inputs, new_run_folder, table_path
 from tripsift.plans.report_job import WRITTEN_REPORTS, run_reports
 from tripsift.plans.report_job import stage_filtered_trips as write_filtered
