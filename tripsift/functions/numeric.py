@@ -37,10 +37,14 @@ def scaled_units(col: Column, scale: int = 2) -> Column:
 
 
 def mean_parts(col: Column, scale: int = 2, name: str = "v") -> list[Column]:
-    """Aggregate expressions (unit sum, non-NULL count) feeding :func:`exact_mean`."""
+    """Aggregate expressions (unit sum, count) feeding :func:`exact_mean`.
+
+    Both count the same values: the non-NULL finite ones.
+    """
+    units = scaled_units(col, scale)
     return [
-        F.sum(scaled_units(col, scale)).alias(f"_{name}_units"),
-        F.count(col).alias(f"_{name}_n"),
+        F.sum(units).alias(f"_{name}_units"),
+        F.count(units).alias(f"_{name}_n"),
     ]
 
 

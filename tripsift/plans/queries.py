@@ -1,9 +1,9 @@
 """Ready-made queries over a folder holding ``trips``, ``zones`` and ``forget_list``.
 
-Each function takes a SparkSession and the folder and returns a DataFrame; the
-jobs that write (reports, staged tables, quarantine) write into a fresh folder
-under the session's shared ``spark.checkpoint.dir`` and return what they wrote,
-read back.  The window is 2015-01-15 to 2015-02-15 and the ranking depths are the
+Each function takes a SparkSession and the folder and returns a DataFrame.  The
+jobs that write (the six written reports, staged tables, quarantine) write into
+a fresh folder under the session's shared ``spark.checkpoint.dir`` and return
+the rows they wrote.  The window is 2015-01-15 to 2015-02-15 and the ranking depths are the
 reports' defaults; the underlying operators take them as parameters.
 """
 
