@@ -224,3 +224,22 @@ def test_zone_and_borough_totals_agree(spark, data_dir, level):
     total = reports.pickups_by(stages.pickup_labelled, level).agg(F.sum("number_of_pickups")).first()[0]
     key = f"pickup_{level}"
     assert total == stages.pickup_labelled.where(F.col(key).isNotNull()).count()
+
+
+def test_unique_cells_preserve_row_count(spark, data_dir):
+    from tripsift.plans.inputs import load_inputs
+    from tripsift.sources.readers import zones_lookup
+
+    inputs = load_inputs(spark, f"{data_dir}/sf0.01")
+    unique = zones_lookup(inputs.zones).dropDuplicates(["h3_index"])
+    selected = selection.select_trips(inputs.trips, inputs.forget.ids)
+    assert labelling.label_both_ends(selected, unique).count() == selected.count()
+
+
+def test_no_forgotten_taxi_survives(spark, data_dir):
+    from tripsift.plans.inputs import load_inputs
+
+    inputs = load_inputs(spark, f"{data_dir}/odd")
+    selected = selection.select_trips(inputs.trips, inputs.forget.ids)
+    assert selected.join(inputs.forget.ids, "taxi_id", "left_semi").count() == 0
+    assert selection.select_trips(selected, inputs.forget.ids).count() == selected.count()
