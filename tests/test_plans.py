@@ -74,3 +74,15 @@ def test_large_lookup_falls_back_to_shuffle_join(spark, data_dir):
         assert labelled.count() == labelling.label_pickups(selection.valid_trips(inputs.trips), inputs.zones).count()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_size_checks_count_every_lookup_in_one_job(spark):
+    from tripsift.operators.joins import bounded_rows, bounded_rows_each
+
+    small, big = spark.range(5), spark.range(50)
+    assert bounded_rows_each({"small": small, "big": big, "empty": spark.range(0)}, 10) == {
+        "small": True,
+        "big": False,
+        "empty": True,
+    }
+    assert bounded_rows(small, 5) and not bounded_rows(big, 49)

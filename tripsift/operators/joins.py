@@ -18,10 +18,12 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 def bounded_rows(df: DataFrame, limit: int) -> bool:
     """True when ``df`` has at most ``limit`` rows.
 
-    Counts at most ``limit + 1`` rows, so the check stays cheap even when the
-    lookup turns out to be large.
+    A plain count: each task counts its own rows and only the per-task counts
+    are moved, so the check costs one pass over the lookup however large it is
+    (a row limit would instead funnel up to ``limit`` rows from every partition
+    into one task).
     """
-    return df.limit(limit + 1).count() <= limit
+    return df.count() <= limit
 
 
 def broadcast_if_bounded(df: DataFrame, limit: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
@@ -32,10 +34,10 @@ def broadcast_if_bounded(df: DataFrame, limit: int = DEFAULT_BROADCAST_ROWS) ->
 def bounded_rows_each(frames: dict[str, DataFrame], limit: int) -> dict[str, bool]:
     """:func:`bounded_rows` for several DataFrames, measured in one Spark job.
 
-    Each input contributes at most ``limit + 1`` tagged rows to a union that is
-    counted per tag, so one small job decides every broadcast of a query.
+    The inputs are tagged, unioned and counted per tag with partial aggregation,
+    so one small job decides every broadcast of a query.
     """
-    parts = [df.limit(limit + 1).select(F.lit(name).alias("_lookup")) for name, df in frames.items()]
+    parts = [df.select(F.lit(name).alias("_lookup")) for name, df in frames.items()]
     union = parts[0]
     for part in parts[1:]:
         union = union.unionAll(part)
