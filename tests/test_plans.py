@@ -50,7 +50,7 @@ def test_ranking_uses_group_limit(stages):
     plan = plan_of(reports.top_destinations(reports.route_counts(stages.both_labelled)))
     assert "WindowGroupLimit" in plan
     plan = plan_of(reports.shortest_trips(stages.both_labelled))
-    assert "WindowGroupLimit" in plan and "Partial" in plan
+    assert "TakeOrderedAndProject" in plan and "Window" not in plan
 
 
 def test_no_python_evaluation_in_reports(stages):

@@ -243,3 +243,9 @@ def test_no_forgotten_taxi_survives(spark, data_dir):
     selected = selection.select_trips(inputs.trips, inputs.forget.ids)
     assert selected.join(inputs.forget.ids, "taxi_id", "left_semi").count() == 0
     assert selection.select_trips(selected, inputs.forget.ids).count() == selected.count()
+
+
+def test_shortest_trips_keep_a_large_tie(spark):
+    trips = trips_df(spark, [trip(trip_distance=0.5) for _ in range(50)] + [trip(trip_distance=1.0)])
+    assert reports.shortest_trips(trips.repartition(4), k=2).count() == 50
+    assert reports.shortest_trips(trips.limit(0), k=2).count() == 0

@@ -149,13 +149,15 @@ def average_trips_by_weekday_hour(by_date_hour: DataFrame) -> DataFrame:
 def shortest_trips(labelled: DataFrame, k: int = 20) -> DataFrame:
     """Rows whose place (1 + rows with a strictly smaller distance) is at most k.
 
-    Rows tied at the cut are all kept.  Planned as a per-partition group limit,
-    then a single small merge, so no task sees more than k rows plus ties from
-    each partition.
+    Rows tied at the cut are all kept.  The cut is the k-th smallest distance,
+    found by a bounded top-k (each task keeps k rows); the rows are then kept by a
+    parallel filter on it, so however many rows tie at the cut, none of them has
+    to pass through a single task.
     """
-    order = Window.orderBy(F.col("trip_distance").asc_nulls_last())
-    columns = labelled.columns
-    return labelled.withColumn("_place", F.rank().over(order)).where(F.col("_place") <= k).select(*columns)
+    distance = F.col("trip_distance")
+    known = labelled.where(distance.isNotNull())
+    cut = known.select(distance).orderBy(distance.asc()).limit(k).agg(F.max(distance)).scalar()
+    return known.where(distance <= cut)
 
 
 def pickups_by_zone_and_hour(pickup_labelled: DataFrame) -> DataFrame:
