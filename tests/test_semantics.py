@@ -249,3 +249,26 @@ def test_shortest_trips_keep_a_large_tie(spark):
     trips = trips_df(spark, [trip(trip_distance=0.5) for _ in range(50)] + [trip(trip_distance=1.0)])
     assert reports.shortest_trips(trips.repartition(4), k=2).count() == 50
     assert reports.shortest_trips(trips.limit(0), k=2).count() == 0
+
+
+def test_trip_duration_skips_non_positive_durations_and_rounds_half_up(spark):
+    base = dt.datetime(2015, 1, 20, 9, 0)
+    rows = [
+        (base, base + dt.timedelta(minutes=1), "B"),
+        (base, base + dt.timedelta(minutes=1, milliseconds=600), "B"),
+        (base, base, "B"),
+        (base, base - dt.timedelta(minutes=5), "B"),
+        (base, base + dt.timedelta(minutes=9), None),
+    ]
+    labelled = spark.createDataFrame(
+        rows, "tpep_pickup_datetime timestamp_ntz, tpep_dropoff_datetime timestamp_ntz, pickup_borough string"
+    )
+    got = [tuple(r) for r in reports.trip_duration_by_hour(labelled).collect()]
+    assert got == [("B", 9, 2, 1.01)]
+
+
+def test_tip_share_uses_exact_sums(spark):
+    rows = [(1, 10.0, 1.0), (1, 20.0, None), (1, 0.0, 5.0), (2, 10.0, -1.0), (3, -4.0, 1.0)]
+    selected = spark.createDataFrame(rows, "payment_type int, fare_amount double, tip_amount double")
+    got = {r.payment_type: (r.number_of_trips, r.tip_share) for r in reports.tip_share_by_payment_type(selected).collect()}
+    assert got == {1: (2, 0.0333), 2: (1, -0.1)}

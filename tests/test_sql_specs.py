@@ -15,7 +15,7 @@ ORDERED = {"fare_by_distance": "trip_distance", "average_trips_by_hour": "hour_o
 
 def test_every_specified_query_is_covered():
     # Queries whose inputs are prepared outside the library are compared elsewhere.
-    assert len(LIBRARY) >= 45
+    assert len(LIBRARY) >= 47
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

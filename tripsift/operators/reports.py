@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tripsift.functions.numeric import distance_bin, exact_mean, exact_sum, mean_parts
+from tripsift.functions.numeric import distance_bin, exact_mean, exact_sum, mean_parts, scaled_units
 from tripsift.functions.time import hour_of_day, pickup_date, weekday_iso
 from tripsift.operators.joins import broadcast_if_bounded
 
@@ -306,3 +306,54 @@ def forget_list_effect(in_window: DataFrame, forget_ids: DataFrame) -> DataFrame
     return ids.join(removed, "taxi_id", "left").select(
         "taxi_id", F.coalesce(F.col("trips_removed"), F.lit(0).cast("long")).alias("trips_removed")
     )
+
+
+def trip_duration_by_hour(pickup_labelled: DataFrame) -> DataFrame:
+    """Per pickup borough and hour: trips with a positive duration and their mean minutes.
+
+    Duration is dropoff minus pickup, both wall-clock; rows whose dropoff does not
+    come after the pickup are left out.  The mean is exact (durations summed as
+    whole microseconds) and rounded half away from zero to 2 decimals of a minute.
+    """
+    pick, drop = F.col(PICKUP), F.col("tpep_dropoff_datetime")
+    micros = F.timestamp_diff("MICROSECOND", pick, drop)
+    rows = pickup_labelled.where(F.col("pickup_borough").isNotNull() & (drop > pick))
+    minute = 60 * 1_000_000
+    return (
+        rows.groupBy(F.col("pickup_borough").alias("borough"), hour_of_day(pick).alias("hour"))
+        .agg(F.count(F.lit(1)).alias("number_of_trips"), F.sum(micros).alias("_dur_units"), F.count(micros).alias("_dur_n"))
+        .select(
+            "borough",
+            "hour",
+            "number_of_trips",
+            F.expr(
+                "CASE WHEN _dur_n > 0 THEN CAST((2 * CAST(_dur_units AS DECIMAL(38,0)) * 100 + _dur_n * "
+                f"{minute}) div (2 * _dur_n * {minute}) AS DOUBLE) / 100.0 END"
+            ).alias("average_minutes"),
+        )
+    )
+
+
+def tip_share_by_payment_type(selected: DataFrame) -> DataFrame:
+    """Per payment type: trips with a positive fare and tips as a share of their fares.
+
+    The share is total tips over total fares, both summed exactly in cents, rounded
+    half away from zero to 4 decimals; NULL tips count as no tip.
+    """
+    rows = selected.where(F.col("fare_amount") > 0)
+    return (
+        rows.groupBy("payment_type")
+        .agg(
+            F.count(F.lit(1)).alias("number_of_trips"),
+            F.sum(F.coalesce(scaled_units(F.col("tip_amount")), F.lit(0).cast("long"))).alias("_tips"),
+            F.sum(scaled_units(F.col("fare_amount"))).alias("_fares"),
+        )
+        .select(
+            "payment_type",
+            "number_of_trips",
+            F.expr(
+                "CASE WHEN _fares > 0 THEN sign(_tips) * CAST((2 * abs(CAST(_tips AS DECIMAL(38,0))) * 10000 + _fares) "
+                "div (2 * _fares) AS DOUBLE) / 10000.0 END"
+            ).alias("tip_share"),
+        )
+    )

@@ -359,3 +359,16 @@ def quarantine_invalid_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = selection.quarantine_invalid_trips(load_inputs(spark, tables_dir).trips)
     write_table(rows, folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+# --- further reports -----------------------------------------------------------
+
+
+def trip_duration_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and mean duration in minutes per pickup borough and hour."""
+    return reports.trip_duration_by_hour(build_stages(load_inputs(spark, tables_dir)).pickup_labelled)
+
+
+def tip_share_by_payment_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tips as a share of fares per payment type, over selected trips."""
+    return reports.tip_share_by_payment_type(build_stages(load_inputs(spark, tables_dir)).selected)
