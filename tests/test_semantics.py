@@ -272,3 +272,35 @@ def test_tip_share_uses_exact_sums(spark):
     selected = spark.createDataFrame(rows, "payment_type int, fare_amount double, tip_amount double")
     got = {r.payment_type: (r.number_of_trips, r.tip_share) for r in reports.tip_share_by_payment_type(selected).collect()}
     assert got == {1: (2, 0.0333), 2: (1, -0.1)}
+
+
+def test_stage_audit_counts_match_the_stages(spark):
+    from tripsift.operators import quality
+
+    p, d = cell_hex(PICK_CELL), cell_hex(DROP_CELL)
+    zones = zones_df(
+        spark,
+        [(PICK_CELL, "A", "X", 1), (PICK_CELL, "A", "X", 1), (DROP_CELL, "B", "Y", 2), (DROP_CELL, "C", "Y", 3), ("bad", "Z", "Z", 9)],
+    )
+    rows = [
+        trip(pickup_h3_index=p, dropoff_h3_index=d),
+        trip(pickup_h3_index=p, dropoff_h3_index="none"),
+        trip(pickup_h3_index=None, dropoff_h3_index=d, taxi_id=None),
+        trip(trip_distance=float("nan")),
+        trip(tpep_pickup_datetime=dt.datetime(2015, 3, 1)),
+        trip(taxi_id=7),
+    ]
+    trips = trips_df(spark, rows)
+    ids = ids_of(spark, ["7", "oops"])
+    audit = {r.stage: r.row_count for r in quality.stage_audit(trips, ids, zones).collect()}
+    selected = selection.select_trips(trips, ids)
+    assert audit == {
+        "trips": 6,
+        "valid": selection.valid_trips(trips).count(),
+        "in_window": selection.trips_in_window(trips).count(),
+        "selected": selected.count(),
+        "pickup_labelled": labelling.label_pickups(selected, zones).count(),
+        "dropoff_labelled": labelling.label_dropoffs(selected, zones).count(),
+        "both_labelled": labelling.label_both_ends(selected, zones).count(),
+    }
+    assert audit["both_labelled"] > audit["selected"]
