@@ -35,10 +35,10 @@ def build_stages(
     Both lookups (zone cells and forget-list ids) are measured in one small job,
     which decides whether each is broadcast.
     """
-    fits = bounded_rows_each(
-        {"zones": zones_lookup(inputs.zones), "forget": selection.forget_lookup(inputs.forget.ids)},
-        DEFAULT_BROADCAST_ROWS,
-    )
+    lookups = {"zones": zones_lookup(inputs.zones)}
+    if selected is None:
+        lookups["forget"] = selection.forget_lookup(inputs.forget.ids)
+    fits = bounded_rows_each(lookups, DEFAULT_BROADCAST_ROWS)
     if selected is None:
         selected = selection.select_trips(inputs.trips, inputs.forget.ids, start, end, broadcast=fits["forget"])
     broadcast = fits["zones"]
