@@ -72,7 +72,8 @@ def distance_cap_search(located: DataFrame, sigmas: float = 3.0) -> DataFrame:
     when a round removes nothing.  One row: cap, rounds, kept_trips,
     dropped_trips; none for empty input.  Sums are exact (distances in hundredths).
     """
-    cap, rounds, bound = _search_cap(_checkpointed_histogram(located), sigmas)
+    histogram = _checkpointed_histogram(located)
+    cap, rounds, bound = _search_cap(histogram, sigmas)
     if cap is None:
         return located.limit(0).select(
             F.lit(None).cast("double").alias("cap"),
@@ -81,11 +82,12 @@ def distance_cap_search(located: DataFrame, sigmas: float = 3.0) -> DataFrame:
             F.lit(None).cast("long").alias("dropped_trips"),
         )
     kept = F.col("trip_distance") <= F.lit(bound)
-    return located.agg(
+    zero = F.lit(0).cast("long")
+    return histogram.agg(
         F.lit(cap).alias("cap"),
         F.lit(rounds).cast("int").alias("rounds"),
-        F.sum(F.when(kept, 1).otherwise(0)).cast("long").alias("kept_trips"),
-        F.sum(F.when(kept, 0).otherwise(1)).cast("long").alias("dropped_trips"),
+        F.sum(F.when(kept, F.col("c")).otherwise(zero)).cast("long").alias("kept_trips"),
+        F.sum(F.when(kept, zero).otherwise(F.col("c"))).cast("long").alias("dropped_trips"),
     )
 
 

@@ -6,7 +6,8 @@ and selected trips (``valid``, ``win``, ``sel``), the labelled stages (``pl``,
 ``dl``, ``bl``, ``loc``) and three intermediate reports.  Each ``NAME.sql`` holds
 the rest of one query - optional further expressions starting with a comma,
 then the final SELECT - over views named ``trips``, ``zones`` and
-``forget_list``.  Tests compare each Spark query with the SQL of the same name.
+``forget_list``.  A first line ``-- recursive`` marks a body that defines a
+recursive expression (the iterative distance-cap search).  Tests compare each Spark query with the SQL of the same name.
 """
 
 from __future__ import annotations
@@ -32,7 +33,9 @@ def _read(name: str) -> str:
 
 
 def _compose(body: str) -> str:
-    return "WITH " + _read("_prelude.sql").strip() + "\n" + body.strip() + "\n"
+    # A body whose first line is "-- recursive" defines a recursive expression.
+    keyword = "WITH RECURSIVE " if body.lstrip().startswith("-- recursive") else "WITH "
+    return keyword + _read("_prelude.sql").strip() + "\n" + body.strip() + "\n"
 
 
 def oracle_queries() -> dict[str, str]:
