@@ -304,3 +304,10 @@ def test_stage_audit_counts_match_the_stages(spark):
         "both_labelled": labelling.label_both_ends(selected, zones).count(),
     }
     assert audit["both_labelled"] > audit["selected"]
+
+
+def test_passenger_load_counts_zero_and_unknown_apart(spark):
+    rows = [("Z", 1), ("Z", 2), ("Z", 2), ("Z", 0), ("Z", None), (None, 3), ("W", 0)]
+    labelled = spark.createDataFrame(rows, "pickup_zone string, passenger_count int")
+    got = {r.zone: tuple(r)[1:] for r in reports.passenger_load_by_zone(labelled).collect()}
+    assert got == {"Z": (5, 1, 1, 1.67), "W": (1, 1, 0, None)}

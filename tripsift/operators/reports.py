@@ -357,3 +357,32 @@ def tip_share_by_payment_type(selected: DataFrame) -> DataFrame:
             ).alias("tip_share"),
         )
     )
+
+
+def passenger_load_by_zone(pickup_labelled: DataFrame) -> DataFrame:
+    """Per pickup zone: trips, trips with no or unknown passenger count, mean load.
+
+    ``average_passengers`` is the exact mean of passenger_count over trips that
+    report at least one passenger, rounded half away from zero to 2 decimals;
+    NULL when none do.
+    """
+    count = F.col("passenger_count")
+    reported = F.when(count > 0, count)
+    zero = F.lit(0).cast("long")
+    return (
+        pickup_labelled.where(F.col("pickup_zone").isNotNull())
+        .groupBy(F.col("pickup_zone").alias("zone"))
+        .agg(
+            F.count(F.lit(1)).alias("number_of_trips"),
+            F.sum(F.when(count == 0, F.lit(1).cast("long")).otherwise(zero)).alias("zero_passenger_trips"),
+            F.sum(F.when(count.isNull(), F.lit(1).cast("long")).otherwise(zero)).alias("unknown_passenger_trips"),
+            *mean_parts(reported, scale=0, name="load"),
+        )
+        .select(
+            "zone",
+            "number_of_trips",
+            "zero_passenger_trips",
+            "unknown_passenger_trips",
+            exact_mean("load", scale=0, places=2).alias("average_passengers"),
+        )
+    )

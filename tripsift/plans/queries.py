@@ -372,3 +372,8 @@ def trip_duration_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
 def tip_share_by_payment_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tips as a share of fares per payment type, over selected trips."""
     return reports.tip_share_by_payment_type(build_stages(load_inputs(spark, tables_dir)).selected)
+
+
+def passenger_load_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, zero and unknown passenger counts and mean load per pickup zone."""
+    return reports.passenger_load_by_zone(build_stages(load_inputs(spark, tables_dir)).pickup_labelled)
