@@ -168,3 +168,14 @@ def test_report_queries_write_one_file(spark, data_dir):
     files = data_files(created.pop())
     assert len(files) == 1
     assert len(open(files[0]).read().splitlines()) == len(rows) + 1
+
+
+def test_recommended_settings_apply_to_a_builder():
+    from pyspark.sql import SparkSession
+
+    from tripsift.session import RECOMMENDED_CONF, configure
+
+    builder = configure(SparkSession.builder, shuffle_partitions=64)
+    options = builder._options
+    assert all(options[key] == value for key, value in RECOMMENDED_CONF.items())
+    assert options["spark.sql.shuffle.partitions"] == "64"
