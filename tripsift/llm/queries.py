@@ -12,7 +12,11 @@ from pyspark.sql import functions as F
 from tripsift.llm import near_duplicates as near
 from tripsift.llm.decontamination import find_passages
 from tripsift.llm.language import identify_languages, learn_languages
+from tripsift.llm.lm_scoring import score_documents, train_language_model
+from tripsift.llm.main_text import extract_main_text
 from tripsift.llm.mixing import mix_sources
+from tripsift.llm.near_vectors import near_vectors
+from tripsift.llm.repeated_spans import remove_repeated_spans
 from tripsift.llm.sharding import shuffle_into_shards
 from tripsift.llm.storage import Workspace, read_table
 from tripsift.llm.token_files import read_token_rows, to_token_rows
@@ -68,3 +72,26 @@ def tokenized_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token ids of all documents, written to token files and read back from them."""
     rows = to_token_rows(read_table(spark, tables_dir, "documents"))
     return read_token_rows(Workspace(spark, "tokens").save(rows))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Embeddings with the number of near-copies and the group of each."""
+    return near_vectors(read_table(spark, tables_dir, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the sentences that an earlier one has too."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return remove_repeated_spans(docs).select("doc_id", "n_removed", "first_docs", "text")
+
+
+def scored_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How well each document reads, by a language model of all documents."""
+    docs = read_table(spark, tables_dir, "documents")
+    return score_documents(docs, train_language_model(docs))
+
+
+def main_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = extract_main_text(read_table(spark, tables_dir, "pages"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
