@@ -11,11 +11,11 @@ sketch of their union, so:
 3. the remaining pairs are compared on their whole shingle sets.
 
 Lists can be long: thousands of edited copies, or a passage that a third of the
-corpus quotes.  Documents with the same shingle set count as one.  Each list
-first compares its documents with a few hubs, which costs its length, not its
-square.  Links join documents into components.  Then only pairs from one list
-whose components still differ are compared, so no link that could change a
-component is lost.
+corpus quotes.  Documents with the same shingle set count as one.  Lists with the
+same most central document are joined, since they hold the same copies.  The
+members of a list are compared in blocks, in separate tasks, and only what joins
+them to components leaves a task, so neither memory nor output grows with the
+square of a list.
 """
 
 from __future__ import annotations
@@ -26,12 +26,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripsift.llm.components import connected_components
+from tripsift.llm.meetings import KEYS, lowest_linked, meetings, whole_meetings
 from tripsift.llm.storage import Workspace
 from tripsift.llm.words import WHITE_SPACE, find_words, shingles, slices
+from tripsift.operators.joins import broadcast_if_bounded
 
 
 @dataclass(frozen=True)
@@ -48,6 +50,8 @@ class Similarity:
     #: 32 values with similarity 0.8, 26 do on average and fewer than 13 with a
     #: probability of about 2e-7.
     shared_values: int = 13
+    #: Documents of a long list that are compared with as many others at a time.
+    block: int = 512
 
 
 def _shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -102,40 +106,71 @@ def _postings(nodes: DataFrame, like: Similarity, space: Workspace) -> DataFrame
     )
 
 
-def _alike(like: Similarity) -> Column:
-    """Whether sketches ``sketch_a`` and ``sketch_b`` may belong to linked documents."""
-    union = F.slice(F.array_sort(F.array_union("sketch_a", "sketch_b")), 1, like.sketch_size)
-    both = F.size(F.array_intersect(union, F.array_intersect("sketch_a", "sketch_b")))
-    return both * like.sketch_size >= F.size(union) * like.shared_values
-
-
-def _with_sketches(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    for end in "ab":
-        side = nodes.select(F.col("node").alias(end), F.col("sketch").alias(f"sketch_{end}"))
-        pairs = pairs.join(side, end)
-    return pairs
-
-
-def _verified(pairs: DataFrame, texts: DataFrame, like: Similarity) -> DataFrame:
-    """Those of ``pairs`` whose whole shingle sets are similar enough."""
+def _maybe_alike(sketches: np.ndarray, a: np.ndarray, b: np.ndarray, like: Similarity) -> np.ndarray:
+    """Whether the sketch of the union lets each pair of documents be linked.
 
+    Rows of ``sketches`` are filled up with distinct numbers that no hash takes part in.
+    """
+    union = np.sort(np.concatenate([sketches[a], sketches[b]], axis=1), axis=1)
+    repeats = union[:, 1:] == union[:, :-1]
+    # How many different values there are up to each place.
+    rank = np.cumsum(~repeats, axis=1) + 1
+    size = np.minimum(rank[:, -1] - (sketches[a] >= _FILL).sum(axis=1) - (sketches[b] >= _FILL).sum(axis=1), like.sketch_size)
+    both = (repeats & (rank <= size[:, None])).sum(axis=1)
+    return both * like.sketch_size >= size * like.shared_values
+
+
+def _overlaps(sets: list[np.ndarray], a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Exact sizes of the intersections of pairs of sets."""
+    if len(a) < 8 * len(sets):
+        return np.array([len(np.intersect1d(sets[i], sets[j], assume_unique=True)) for i, j in zip(a, b)], np.int64)
+    # Many pairs of few sets: count by matrix products over the shingles that sets share.
+    owner = np.repeat(np.arange(len(sets)), [len(one) for one in sets])
+    _, column, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    shared = counts[column] > 1
+    owner, column = owner[shared], (np.cumsum(counts > 1) - 1)[column[shared]]
+    order = np.argsort(column, kind="stable")
+    owner, column = owner[order], column[order]
+    total = np.zeros((len(sets), len(sets)), np.float32)
+    width = 4096
+    for start in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        low, high = np.searchsorted(column, [start, start + width])
+        has = np.zeros((len(sets), width), np.float32)
+        has[owner[low:high], column[low:high] - start] = 1
+        total += has @ has.T
+    return total[a, b].astype(np.int64)
+
+
+#: Sketches shorter than others are filled up with numbers from here on.
+_FILL = np.uint64((1 << 64) - (1 << 32))
+
+
+def _comparer(like: Similarity):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(slices(batches, "text_a"), "text_b"):
-            ends = (_shingle_sets(batch.column(name), like.shingle_words) for name in ("text_a", "text_b"))
+        for group in whole_meetings(batches):
+            one, two = group.column(1)[0].as_py(), group.column(2)[0].as_py()
+            side, nodes = group.column(3).to_numpy(), group.column(4).to_numpy()
+            sets = list(_shingle_sets(group.column(5), like.shingle_words))
+            sizes = np.array([len(found) for found in sets])
+            sketches = (_FILL + np.arange(len(sets) * like.sketch_size, dtype=np.uint64)).reshape(len(sets), -1)
+            for row, found in zip(sketches, sets):
+                row[: len(found)] = found[: like.sketch_size]
+            left, right = np.flatnonzero(side == one), np.flatnonzero(side == two)
             linked = []
-            for a, b in zip(*ends):
-                both = len(np.intersect1d(a, b, assume_unique=True))
-                linked.append(both > 0 and 100 * both >= like.percent * (len(a) + len(b) - both))
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
-
-    for end in "ab":
-        side = texts.select(F.col("doc_id").alias(end), F.col("text").alias(f"text_{end}"))
-        pairs = pairs.join(side, end)
-    return pairs.select("a", "b", "text_a", "text_b").mapInArrow(compare, "a long, b long")
-
-
-def _ordered(one: str, other: str) -> list[Column]:
-    return [F.least(one, other).alias("a"), F.greatest(one, other).alias("b")]
+            for i in left.tolist():
+                b = right[right > i] if one == two else right
+                # Sets of too different sizes cannot be similar enough.
+                b = b[100 * np.minimum(sizes[b], sizes[i]) >= like.percent * np.maximum(sizes[b], sizes[i])]
+                a = np.full(len(b), i)
+                linked.append(np.stack([a, b])[:, _maybe_alike(sketches, a, b, like)])
+            a, b = np.concatenate(linked, axis=1) if linked else (left, left)
+            both = _overlaps(sets, a, b)
+            similar = (both > 0) & (100 * both >= like.percent * (sizes[a] + sizes[b] - both))
+            lowest = lowest_linked(nodes, a[similar], b[similar])
+            moved = lowest != nodes
+            yield pa.RecordBatch.from_arrays([pa.array(nodes[moved]), pa.array(lowest[moved])], ["a", "b"])
+
+    return compare
 
 
 def near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> DataFrame:
@@ -161,40 +196,15 @@ def near_duplicates(docs: DataFrame, like: Similarity = Similarity()) -> DataFra
     copies = same.where("doc_id <> node").select(F.col("doc_id").alias("a"), F.col("node").alias("b"))
 
     lists = _postings(nodes, like, space)
-    listed = lists.select("node").distinct()
-    nodes = space.save(nodes.join(listed, "node"))
-    texts = docs.select(F.col("doc_id").cast("long"), "text").join(
-        nodes.select(F.col("node").alias("doc_id")).distinct(), "doc_id", "left_semi"
-    )
-    texts = space.save(texts)
-
     # An original has more of its group's common values than any edited copy of it.
-    hubs = lists.groupBy("value").agg(
-        F.max(F.struct("weight", "node"))["node"].alias("central"),
-        F.min("node").alias("first"),
-    )
-    pairs = (
-        lists.join(hubs, "value")
-        .select("node", F.explode(F.array_distinct(F.array("central", "first"))).alias("hub"))
-        .where("node <> hub")
-        .select(*_ordered("node", "hub"))
-        .distinct()
-    )
-    pairs = _with_sketches(pairs, nodes).where(_alike(like)).select("a", "b")
-    links = space.save(_verified(pairs, texts, like))
-    parts = space.save(connected_components(links, space))
-
-    # Whatever hubs have not joined: pairs of one list, but of different components.
-    part = F.coalesce("component_id", "node").alias("part")
-    members = lists.join(parts, "node", "left").select("value", "node", part)
-    mixed = members.groupBy("value").agg(F.min("part").alias("low"), F.max("part").alias("high")).where("low < high")
-    members = members.join(mixed.select("value"), "value").join(nodes.select("node", "sketch"), "node")
-    sides = [members.select("value", *(F.col(c).alias(f"{c}_{end}") for c in ("node", "part", "sketch"))) for end in "ab"]
-    apart = sides[0].join(sides[1], (sides[0]["value"] == sides[1]["value"]) & F.expr("node_a < node_b and part_a <> part_b") & _alike(like))
-    apart = apart.select(F.col("node_a").alias("a"), F.col("node_b").alias("b")).distinct().join(links, ["a", "b"], "left_anti")
-    rest = space.save(_verified(apart, texts, like))
-
-    parts = connected_components(links.unionAll(rest).unionAll(copies), space)
+    hubs = lists.groupBy("value").agg(F.max(F.struct("weight", "node"))["node"].alias("key"))
+    members = space.save(lists.join(hubs, "value").select("key", "node").distinct())
+    # Most documents are in no list, and their texts should not travel.
+    listed = broadcast_if_bounded(members.select("node").distinct())
+    texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(listed, "node", "left_semi")
+    compared = meetings(members, like.block).join(texts, "node").select(*KEYS, "side", "node", "text")
+    links = compared.repartition(*KEYS).sortWithinPartitions(*KEYS).mapInArrow(_comparer(like), "a long, b long")
+    parts = connected_components(links.unionAll(copies), space)
     return rows.join(parts.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id",
         "n_shingles",

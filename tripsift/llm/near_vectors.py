@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripsift.llm.components import connected_components
+from tripsift.llm.meetings import KEYS, lowest_linked, meetings, whole_meetings
 from tripsift.llm.storage import Workspace
 from tripsift.llm.words import mix
 
@@ -128,35 +129,9 @@ def _matrix(column: pa.ListArray) -> np.ndarray:
     return column.flatten().to_numpy().reshape(len(column), -1)
 
 
-def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Groups of rows that agree in the first three columns; they arrive sorted."""
-    held: list[pa.RecordBatch] = []
-
-    def joined() -> pa.RecordBatch:
-        return pa.Table.from_batches(held).combine_chunks().to_batches()[0]
-
-    for batch in batches:
-        if not len(batch):
-            continue
-        keys = np.stack([column.to_numpy() for column in batch.columns[:3]])
-        edges = np.flatnonzero((keys[:, 1:] != keys[:, :-1]).any(axis=0)) + 1
-        if held and any(held[-1].column(i)[-1] != batch.column(i)[0] for i in range(3)):
-            edges = np.concatenate([[0], edges])
-        start = 0
-        for edge in edges.tolist():
-            if edge > start:
-                held.append(batch.slice(start, edge - start))
-            yield joined()
-            held.clear()
-            start = edge
-        held.append(batch.slice(start))
-    if held:
-        yield joined()
-
-
 def _comparer(how: Hashing):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for group in _whole_groups(batches):
+        for group in whole_meetings(batches):
             bucket, one, two = (group.column(i)[0].as_py() for i in range(3))
             block, nodes, copies = (group.column(i).to_numpy() for i in range(3, 6))
             vectors, keys = _matrix(group.column(6)), _matrix(group.column(7)).reshape(len(nodes), how.tables, 2)
@@ -175,14 +150,7 @@ def _comparer(how: Hashing):
             if not len(a):
                 continue
             links = np.bincount(a, copies[b], len(nodes)) + np.bincount(b, copies[a], len(nodes))
-            near = nodes.copy()
-            while True:
-                low = np.minimum(near[a], near[b])
-                before = near.copy()
-                np.minimum.at(near, a, low)
-                np.minimum.at(near, b, low)
-                if (near == before).all():
-                    break
+            near = lowest_linked(nodes, a, b)
             linked = links > 0
             columns = [nodes[linked], links[linked].astype(np.int64), near[linked]]
             yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["node", "n_links", "near"])
@@ -214,18 +182,9 @@ def near_vectors(embeddings: DataFrame, how: Hashing = Hashing()) -> DataFrame:
     nodes = hashed.join(nodes, names).where("vec_id = node").select("node", "copies", "vector", "buckets").dropDuplicates(["node"])
     nodes = space.save(nodes)
 
-    placed = nodes.select("node", F.explode(F.array_distinct("buckets")).alias("bucket"))
-    sizes = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    sizes = sizes.select("bucket", F.ceil(F.col("n") / how.block).cast("int").alias("blocks"))
-    block = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int").alias("block")
-    busy = placed.join(sizes, "bucket").select("node", "bucket", "blocks", block)
-    # Block i meets every block j; a row goes to all pairs of blocks that include its own.
-    busy = busy.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    meetings = busy.join(nodes, "node").select(
-        "bucket", F.least("block", "other").alias("one"), F.greatest("block", "other").alias("two"), "block", "node", "copies", "vector", "buckets"
-    )
-    keys = ["bucket", "one", "two"]
-    found = meetings.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(_comparer(how), "node long, n_links long, near long")
+    placed = nodes.select(F.explode(F.array_distinct("buckets")).alias("key"), "node")
+    rows = meetings(placed, how.block).join(nodes, "node").select(*KEYS, "side", "node", "copies", "vector", "buckets")
+    found = rows.repartition(*KEYS).sortWithinPartitions(*KEYS).mapInArrow(_comparer(how), "node long, n_links long, near long")
     found = space.save(found)
 
     links = found.groupBy("node").agg(F.sum("n_links").alias("others"))
