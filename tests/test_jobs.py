@@ -128,6 +128,45 @@ def test_erasure_rewrites_table_and_is_idempotent(spark, scratch):
     kept = sorted((r.taxi_id for r in read_versioned_table(spark, root).collect()), key=lambda v: (v is None, v))
     assert kept == [1, None]
     assert superseded(spark, root).count() == 1
+    # No file of any version still holds a listed taxi.
+    versions = glob.glob(root + "/v-*")
+    assert len(versions) == 2
+    assert sorted(str(r.taxi_id) for v in versions for r in spark.read.parquet(v).collect()) == ["1", "None"]
+
+
+def test_erasure_finishes_after_a_stop_before_old_versions_were_emptied(spark, scratch):
+    root = scratch + "/stored"
+    create_versioned_table(spark, trips_df(spark, [trip(taxi_id=1), trip(taxi_id=2)]), root)
+    old = superseded(spark, root).count(), glob.glob(root + "/v-*")[0]
+    ids = parse_forget_list(forget_df(spark, ["2"])).ids
+    erase_forgotten_taxis(spark, root, ids)
+    # As if the run had stopped after committing: the old version is whole again.
+    trips_df(spark, [trip(taxi_id=1), trip(taxi_id=2)]).write.mode("overwrite").parquet(old[1])
+    assert erase_forgotten_taxis(spark, root, ids) == 0
+    assert spark.read.parquet(old[1]).count() == 0
+
+
+def test_run_computes_the_unwritten_results(spark, data_dir, scratch):
+    inputs = load_inputs(spark, f"{data_dir}/sf0.001")
+    run = run_reports(spark, inputs, {n: f"{scratch}/{n}" for n in WRITTEN_REPORTS}, malformed_forget_dir=scratch + "/bad")
+    for result in (run.longest_distance_bin, run.average_trips_by_hour):
+        assert "Scan" not in result._jdf.queryExecution().executedPlan().toString().replace("LocalTableScan", "").replace("Scan ExistingRDD", "")
+    stages = build_stages(inputs)
+    expected = reports.longest_distance_bin(reports.fare_by_distance(stages.located)).collect()
+    assert run.longest_distance_bin.collect() == expected
+    assert 0 < run.average_trips_by_hour.count() <= 24
+    stored = spark.read.option("header", True).csv(scratch + "/bad")
+    assert stored.count() == inputs.forget.malformed.count()
+
+
+def test_counts_are_zero_without_trips(spark):
+    from tests.conftest import zones_df
+    from tripsift.operators.quality import stage_audit, trip_quality_report
+
+    none, ids = trips_df(spark, []), parse_forget_list(forget_df(spark, ["2"])).ids
+    zones = zones_df(spark, [("1", "Zone", "Borough", 1)])
+    assert [r.row_count for r in stage_audit(none, ids, zones).collect()] == [0] * 7
+    assert [r.row_count for r in trip_quality_report(none, ids).collect()] == [0] * 4
 
 
 def test_command_line_writes_reports(spark, data_dir, scratch):

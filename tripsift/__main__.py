@@ -59,6 +59,9 @@ def main(argv: list[str] | None = None) -> None:
     )
     for row in run.written.collect():
         print(f"{row.report}\t{row.row_count}")
+    for name in ("longest_distance_bin", "average_trips_by_hour"):
+        for row in getattr(run, name).collect():
+            print(name, *row, sep="\t")
 
 
 if __name__ == "__main__":

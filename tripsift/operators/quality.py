@@ -38,7 +38,8 @@ def _stack(named_counts: list[tuple[str, str]], key: str, value: str) -> Column:
 
 
 def _count_if(cond: Column) -> Column:
-    return F.sum(F.when(cond, F.lit(1)).otherwise(F.lit(0))).cast("long")
+    """Rows that meet ``cond``; 0 for an empty input."""
+    return F.count(F.when(cond, F.lit(1)))
 
 
 def _with_match_counts(trips: DataFrame, zones: DataFrame) -> DataFrame:
@@ -78,9 +79,9 @@ def stage_audit(
         _count_if(F.col("_valid")).alias("valid"),
         _count_if(F.col("_valid") & F.col("_window")).alias("in_window"),
         _count_if(selected).alias("selected"),
-        F.sum(F.when(selected, pm).otherwise(zero)).alias("pickup_labelled"),
-        F.sum(F.when(selected, dm).otherwise(zero)).alias("dropoff_labelled"),
-        F.sum(F.when(selected, pm * dm).otherwise(zero)).alias("both_labelled"),
+        F.coalesce(F.sum(F.when(selected, pm)), zero).alias("pickup_labelled"),
+        F.coalesce(F.sum(F.when(selected, dm)), zero).alias("dropoff_labelled"),
+        F.coalesce(F.sum(F.when(selected, pm * dm)), zero).alias("both_labelled"),
     )
     stages = ["trips", "valid", "in_window", "selected", "pickup_labelled", "dropoff_labelled", "both_labelled"]
     return totals.select(_stack([(s, s) for s in stages], "stage", "row_count"))

@@ -6,8 +6,9 @@ own uniquely named sub-folder, plus an append-only manifest naming them.  The
 current version is the manifest's latest entry.  An erasure writes the kept rows
 as a new version and commits it by appending one manifest row; a run that stops
 before that append leaves the current version untouched, and a rerun that finds
-nothing to remove writes nothing.  Superseded versions stay listed in the
-manifest (``superseded``) for the storage retention step to delete.
+nothing to remove writes no version.  Every erasure then empties the superseded
+versions, which still hold the erased rows, including any that an earlier,
+stopped run has left.
 """
 
 from __future__ import annotations
@@ -69,8 +70,9 @@ def erase_forgotten_taxis(spark: SparkSession, root: str, forget_ids: DataFrame)
     """Remove every stored trip of a listed taxi; returns the number of rows removed.
 
     Rows with NULL ``taxi_id`` stay.  Running it again removes nothing more and
-    writes no new version.
+    writes no new version, but finishes emptying old ones if a run stopped there.
     """
+    _empty_superseded(spark, root)
     current = _current(spark, root)
     table = spark.read.parquet(current["folder"])
     ids = broadcast_if_bounded(forget_ids.select("taxi_id").where(F.col("taxi_id").isNotNull()).distinct())
@@ -80,11 +82,22 @@ def erase_forgotten_taxis(spark: SparkSession, root: str, forget_ids: DataFrame)
     folder = f"{root.rstrip('/')}/v-{uuid.uuid4().hex}"
     exclude_forgotten(table, forget_ids).write.mode("errorifexists").parquet(folder)
     _commit(spark, root, int(current["version"]) + 1, folder, removed)
+    _empty_superseded(spark, root)
     return removed
 
 
+def _empty_superseded(spark: SparkSession, root: str) -> None:
+    """Overwrite every superseded version of this table with a table of no rows."""
+    for row in superseded(spark, root).collect():
+        if not row["folder"].startswith(f"{root.rstrip('/')}/v-"):
+            raise ValueError(f"{row['folder']} is not a version of the table at {root}")
+        old = spark.read.parquet(row["folder"])
+        if not old.isEmpty():
+            spark.createDataFrame([], old.schema).write.mode("overwrite").parquet(row["folder"])
+
+
 def superseded(spark: SparkSession, root: str) -> DataFrame:
-    """Versions older than the current one: folders that may still hold erased rows."""
+    """Versions older than the current one."""
     manifest = read_manifest(spark, root)
     latest = manifest.agg(F.max("version")).scalar()
     return manifest.where(F.col("version") < latest).select("version", "folder")

@@ -53,8 +53,10 @@ def normalize_cell_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def scan_forget_list(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Distinct valid forget-list ids (malformed entries are set aside separately)."""
-    return load_inputs(spark, tables_dir).forget.ids
+    """Distinct valid forget-list ids; malformed entries are stored with their raw text and count."""
+    forget = load_inputs(spark, tables_dir).forget
+    write_table(forget.malformed, new_run_folder(spark, "malformed_forget_list"), fmt="csv")
+    return forget.ids
 
 
 # --- selection and labelling -------------------------------------------------

@@ -57,6 +57,11 @@ def _report_frames(inputs: TripInputs, selected: DataFrame, k: int) -> dict[str,
     }
 
 
+def _computed(report: DataFrame) -> DataFrame:
+    """A report of a few rows, computed now: one distance bin, or one row an hour of the day."""
+    return report.sparkSession.createDataFrame(report.collect(), report.schema)
+
+
 def _written_rows(spark: SparkSession, path: str) -> DataFrame:
     """One row, ``row_count``: the data rows (header excluded) of the CSV files in ``path``."""
     rows = spark.read.option("header", True).option("multiLine", True).schema("_first string").csv(path)
@@ -85,7 +90,7 @@ def run_reports(
     if missing:
         raise ValueError(f"no output folder for {missing}")
     if malformed_forget_dir:
-        write_report_csv(inputs.forget.malformed, malformed_forget_dir, order_by=["raw_taxi_id"])
+        write_table(inputs.forget.malformed, malformed_forget_dir, fmt="csv")
 
     selected = selection.select_trips(inputs.trips, inputs.forget.ids, start, end).select(*REPORT_COLUMNS)
     selected = selected.persist(StorageLevel.MEMORY_AND_DISK)
@@ -94,19 +99,15 @@ def run_reports(
         for name in names:
             frame, order = frames[name]
             write_report_csv(frame, output_dirs[name], order_by=order)
+        longest = _computed(reports.longest_distance_bin(frames["fare_by_distance"][0]))
+        hourly = _computed(reports.average_trips_by_hour(reports.trips_by_date_hour(selected)))
     finally:
         selected.unpersist()
     written = None
     for name in names:
         counted = _written_rows(spark, output_dirs[name]).select(F.lit(name).alias("report"), "row_count")
         written = counted if written is None else written.unionByName(counted)
-    # The two unwritten results stay lazy: they re-read the inputs when used.
-    stages = build_stages(inputs, start, end)
-    return ReportRun(
-        written=written,
-        longest_distance_bin=reports.longest_distance_bin(reports.fare_by_distance(stages.located)),
-        average_trips_by_hour=reports.average_trips_by_hour(reports.trips_by_date_hour(stages.selected)),
-    )
+    return ReportRun(written=written, longest_distance_bin=longest, average_trips_by_hour=hourly)
 
 
 def stage_filtered_trips(inputs: TripInputs, path: str, start: dt.date = selection.DEFAULT_START, end: dt.date = selection.DEFAULT_END) -> None:

@@ -42,14 +42,20 @@ def read_trips_parquet(spark: SparkSession, path: str, valid_only: bool = True)
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: T.StructType, strict: bool = False, check_header: bool = False
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    strict: bool = False,
+    check_header: bool = False,
+    multi_line: bool = True,
 ) -> DataFrame:
     """Read comma-separated text with a header line, binding columns by position.
 
     The header is skipped; with ``check_header`` its names must equal the schema's
     (case-insensitively), so a file that lacks a header fails instead of losing
     its first row.  With ``strict`` a field that does not parse under its declared
-    type fails the read instead of becoming NULL.
+    type fails the read instead of becoming NULL.  ``multi_line`` accepts quoted
+    line breaks, but then one task reads each file; large files should do without.
     """
     reader = (
         spark.read.schema(schema)
@@ -57,15 +63,15 @@ def read_csv(
         .option("enforceSchema", not check_header)
         .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
         .option("escape", '"')
-        .option("multiLine", True)
+        .option("multiLine", multi_line)
         .option("mode", "FAILFAST" if strict else "PERMISSIVE")
     )
     return reader.csv(path)
 
 
 def read_trips_csv(spark: SparkSession, path: str, schema: T.StructType = BOTH_LABELLED_SCHEMA) -> DataFrame:
-    """Reload staged trips written as CSV (22, 24 or 26 columns) under ``schema``."""
-    return read_csv(spark, path, schema)
+    """Reload staged trips written as CSV (22, 24 or 26 columns) under ``schema``; many tasks may share a file."""
+    return read_csv(spark, path, schema, multi_line=False)
 
 
 def read_lookup(
