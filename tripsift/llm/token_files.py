@@ -20,7 +20,7 @@ from tripsift.llm import range_coder
 from tripsift.llm.words import WHITE_SPACE, find_words, slices
 
 #: A row is complete when it has so many ids; blocks of one row are coded together.
-ROW_IDS = 8 << 20
+ROW_IDS = 4 << 20
 
 
 class WordTokenizer:
@@ -31,7 +31,7 @@ class WordTokenizer:
     """
 
     SLOTS = 1 << 21
-    MOST_IDS = 1 << 24
+    MOST_IDS = 1 << 23
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
@@ -135,7 +135,8 @@ def to_token_rows(docs: DataFrame, tokenizer: str | None = None, end_id: int = 2
             values = [part, place, int(doc_ids[0]), len(doc_ids), len(ids), pack(doc_ids, sizes, ids)]
             return pa.RecordBatch.from_pylist([dict(zip(names, values))], schema)
 
-        for batch in slices(batches, "text"):
+        # The tokenizer keeps much about each new word until a call ends.
+        for batch in slices(batches, "text", max_bytes=1 << 20):
             part = batch.column(0)[0].as_py()
             ids, sizes = encoder.encode(batch.column(2))
             ids = np.insert(ids, np.cumsum(sizes), end_id)

@@ -8,6 +8,8 @@ one: no byte of a longer UTF-8 character is ever taken for a separator.
 
 from __future__ import annotations
 
+import contextlib
+import ctypes
 import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -134,6 +136,14 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, max_bytes: int = 1 <<
             last = min(max(last, first + 1), len(texts))
             yield batch.slice(first, last - first)
             first = last
+    _give_back_memory()
+
+
+def _give_back_memory() -> None:
+    """Return freed memory to the system: a Python worker waits for later tasks, beside others on its machine."""
+    pa.default_memory_pool().release_unused()
+    with contextlib.suppress(OSError, AttributeError):  # only the GNU C library has it
+        ctypes.CDLL("libc.so.6").malloc_trim(0)
 
 
 def shingles(hashes: np.ndarray, size: int) -> np.ndarray:
