@@ -92,10 +92,10 @@ class Network:
         self.classes -= step * (hidden.T @ of_class)
         self.members -= step * (hidden.T @ of_member)
         self.class_bias -= step * of_class.sum(axis=0)
-        order = np.argsort(group, kind="stable")
+        order = np.argsort(group.astype(np.int16), kind="stable")
         _add(self.member_bias, group[order], of_member[order], -step)
         for table, column in zip(self.neighbours, around):
-            order = np.argsort(column, kind="stable")
+            order = np.argsort(column.astype(np.int16), kind="stable")
             # Rare neighbours learn as fast as common ones: each row moves by its mean gradient.
             _add(table, column[order], back[order], -rate / 64, mean=True)
 
