@@ -111,11 +111,39 @@ def test_capped_fares_match_brute_force(spark, stages):
 
 
 def test_fare_model_beats_the_mean_on_held_out_trips(stages):
-    metrics = {r.split: r for r in modeling.fare_estimate_model(stages.located).collect()}
-    test = metrics["test"]
-    assert test.rows > 0
-    assert test.rmse < 0.8 * test.mean_predictor_rmse
-    assert test.r2 > 0.3
+    held_out = modeling.fare_estimate_model(stages.located).toPandas()
+    rows = modeling.fare_model_rows(stages.located).toPandas()
+    assert len(rows) == stages.located.where(F.col("total_amount").isNotNull()).count()
+    assert 0.15 * len(rows) < len(held_out) < 0.25 * len(rows)
+    # Long rides and refunds are predicted too.
+    assert held_out.trip_distance.max() > 10 and rows.total_amount.min() == stages.located.agg(F.min("total_amount")).first()[0]
+    of_all, of_held_out = (Counter(frame[list(rows.columns)].itertuples(index=False, name=None)) for frame in (rows, held_out))
+    assert of_held_out <= of_all
+    known = pd.Series([row[-1] for row in (of_all - of_held_out).elements()])
+    error = ((held_out.predicted_fare - held_out.total_amount) ** 2).mean() ** 0.5
+    mean_error = ((known.mean() - held_out.total_amount) ** 2).mean() ** 0.5
+    assert error < 0.8 * mean_error
+
+
+def test_fare_model_without_trips(stages):
+    assert modeling.fare_estimate_model(stages.located.limit(0)).collect() == []
+
+
+def test_forecast_beats_the_last_day_on_a_held_back_day(spark, stages, data_dir):
+    zones = load_inputs(spark, f"{data_dir}/sf0.01").zones
+    pickups = stages.pickup_labelled.select("tpep_pickup_datetime", "pickup_zone").where(F.col("pickup_zone").isNotNull())
+    day = F.to_date("tpep_pickup_datetime")
+    last = pickups.agg(F.max(day)).first()[0]
+    got = modeling.demand_forecast_by_zone_hour(pickups.where(day < F.lit(last)), zones).toPandas()
+    names = zones.where(F.col("zone").isNotNull()).select("zone").distinct().count()
+    assert len(got) == 24 * names and set(got.forecast_date) == {last}
+
+    def counts_on(date):
+        rows = pickups.where(day == F.lit(date)).groupBy(F.col("pickup_zone").alias("zone"), F.hour("tpep_pickup_datetime").alias("hour"))
+        return got[["zone", "hour"]].merge(rows.count().toPandas(), how="left").fillna({"count": 0})["count"]
+
+    actual, naive = counts_on(last), counts_on(last - dt.timedelta(days=1))
+    assert ((got.forecast_pickups - actual) ** 2).mean() < ((naive - actual) ** 2).mean()
 
 
 def test_forecast_matches_brute_force(spark):
@@ -132,7 +160,9 @@ def test_forecast_matches_brute_force(spark):
         [(r["tpep_pickup_datetime"], z) for r, z in zip(rows, zones)],
         "tpep_pickup_datetime timestamp_ntz, pickup_zone string",
     )
-    got = {(r.zone, r.hour): r.forecast_pickups for r in modeling.demand_forecast_by_zone_hour(labelled).collect()}
+    known = spark.createDataFrame([("A",), ("B",), ("B",), ("C",), (None,)], "zone string")
+    got = {(r.zone, r.hour): r.forecast_pickups for r in modeling.demand_forecast_by_zone_hour(labelled, known).collect()}
+    assert len(got) == 3 * 24 and got[("C", 8)] == got[("A", 9)] == 0.0
     assert df.count() == len(rows)
     frame = pd.DataFrame({"d": [r["tpep_pickup_datetime"].date() for r in rows], "zone": zones})
     days = sorted(frame.d.unique())

@@ -63,6 +63,22 @@ def test_no_python_evaluation_in_reports(stages):
         assert "Python" not in plan and "ArrowEval" not in plan
 
 
+def test_heavy_routes_and_reconciliation_stay_in_the_engine(stages):
+    from tripsift.operators import approximate, quality
+
+    plan = plan_of(approximate.approx_top_routes(stages.located))
+    assert "Python" not in plan and "MapInPandas" not in plan
+    plan = plan_of(quality.report_reconciliation(stages.pickup_labelled, stages.dropoff_labelled, stages.located))
+    assert 1 <= sum("ReadSchema:" in line and "trip_distance" in line for line in plan.splitlines()) <= 3
+
+
+def test_repeats_are_found_without_shuffling_all_trips(spark, data_dir):
+    from tripsift.operators import quality
+
+    plan = plan_of(quality.repeated_trip_report(load_inputs(spark, f"{data_dir}/sf0.001").trips))
+    assert "BroadcastHashJoin LeftSemi" in plan
+
+
 def test_large_lookup_falls_back_to_shuffle_join(spark, data_dir):
     from tripsift.operators import labelling, selection
 

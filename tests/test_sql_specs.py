@@ -6,7 +6,7 @@ import pytest
 
 from tripsift.plans import queries
 from tripsift.sql import oracle_queries
-from tripsift.testing import diff, duckdb_result, spark_rows
+from tests.sql_results import diff, duckdb_result, spark_rows
 
 SQL = oracle_queries()
 LIBRARY = sorted(name for name in SQL if hasattr(queries, name))

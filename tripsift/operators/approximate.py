@@ -7,9 +7,7 @@ across tasks after the shuffle, and never gather a group's rows in one place.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,65 +50,32 @@ def approx_fare_quantiles_by_bin(located: DataFrame, accuracy: int = QUANTILE_AC
     )
 
 
-SUMMARY_SCHEMA = "pickup_zone string, dropoff_zone string, n long, is_total boolean"
-
-
-def _misra_gries(counters: int):
-    """Per-partition frequent-items summary with at most ``counters`` entries.
-
-    Each Arrow batch is counted exactly, added to the running counters, and when
-    more than ``counters`` keys remain, the (counters+1)-th largest count is
-    subtracted from all and non-positive keys are dropped.  Every key is then
-    under-counted by at most (rows seen) / (counters + 1).  The partition's row
-    total is emitted as one extra row.
-    """
-
-    def summarize(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            total += len(batch)
-            if batch.empty:
-                continue
-            counted = batch.groupby(["pickup_zone", "dropoff_zone"], sort=False).size()
-            kept = counted if kept.empty else kept.add(counted, fill_value=0).astype("int64")
-            if len(kept) > counters:
-                cut = kept.nlargest(counters + 1).iloc[-1]
-                kept = kept - cut
-                kept = kept[kept > 0]
-        pairs = pd.DataFrame(
-            {
-                "pickup_zone": [k[0] for k in kept.index],
-                "dropoff_zone": [k[1] for k in kept.index],
-                "n": kept.to_numpy(dtype="int64"),
-                "is_total": False,
-            }
-        )
-        totals = pd.DataFrame({"pickup_zone": [None], "dropoff_zone": [None], "n": [total], "is_total": [True]})
-        yield pd.concat([pairs, totals], ignore_index=True)
-
-    return summarize
+# Partial sketches are merged in so many tasks before the last one merges theirs.
+MERGE_TASKS = 64
 
 
 def approx_top_routes(located: DataFrame, support: float = 0.002, error: float = 0.0005) -> DataFrame:
     """Routes carrying at least ``support`` of the N located trips, found in bounded memory.
 
-    Each task keeps a Misra-Gries summary of 2 / ``error`` counters, so every
-    estimate is at most ``error * N / 2`` below the true count; summaries are merged
-    by a shuffle on the route.  A route is reported when its estimate reaches
-    ``(support - error) * N``: every route at ``support`` or above appears, and none
-    below ``support - error`` does.  Estimates are lower bounds within ``error * N``.
+    A frequent-items sketch with 3.5 / ``error`` counters overestimates a route by at
+    most ``error * N`` and never underestimates it.  A route is reported when its
+    estimate reaches ``support * N``: every route at ``support`` or above appears, and
+    none below ``support - error`` does.
     """
-    counters = int(math.ceil(2.0 / error))
-    summaries = located.select("pickup_zone", "dropoff_zone").mapInPandas(_misra_gries(counters), SUMMARY_SCHEMA)
-    # Partition totals are merged with the routes, and the merged summaries (at
-    # most one row per route) are checkpointed once, so the total and the routes
-    # read the same saved rows and the summaries run once.
-    merged = (
-        summaries.groupBy("pickup_zone", "dropoff_zone", "is_total")
-        .agg(F.sum("n").cast("long").alias("approx_trips"))
-        .checkpoint(eager=True)
+    most = math.floor(1.0 / (support - error)) + 1
+    tracked = max(math.ceil(3.5 / error), most)
+    routes = located.select(
+        F.to_json(F.struct("pickup_zone", "dropoff_zone")).alias("route"),
+        (F.spark_partition_id() % MERGE_TASKS).alias("part"),
+    )
+    partial = routes.groupBy("part").agg(
+        F.count(F.lit(1)).alias("n"), F.expr(f"approx_top_k_accumulate(route, {tracked})").alias("sketch")
+    )
+    merged = partial.agg(F.sum("n").alias("n"), F.expr(f"approx_top_k_combine(sketch, {tracked})").alias("sketch"))
+    found = merged.select("n", F.explode(F.expr(f"approx_top_k_estimate(sketch, {most})")).alias("found"))
+    route = F.from_json("found.item", "pickup_zone string, dropoff_zone string")
+    return found.where(F.col("found.count") >= F.lit(support) * F.col("n")).select(
+        route["pickup_zone"].alias("pickup_zone"),
+        route["dropoff_zone"].alias("dropoff_zone"),
+        F.col("found.count").alias("approx_trips"),
     )
-    total = merged.where(F.col("is_total")).agg(F.sum("approx_trips")).scalar()
-    routes = merged.where(~F.col("is_total")).select("pickup_zone", "dropoff_zone", "approx_trips")
-    return routes.where(F.col("approx_trips") >= F.lit(support - error) * total)

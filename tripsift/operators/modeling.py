@@ -104,67 +104,71 @@ def fare_by_distance_capped(located: DataFrame, sigmas: float = 3.0) -> DataFram
     return fare_by_distance(located.where(F.col("trip_distance") <= F.lit(cap)))
 
 
-def fare_estimate_model(located: DataFrame, seed: int = 42, test_fraction: float = 0.2) -> DataFrame:
-    """Fit a linear fare model and report its accuracy on held-out trips.
+# Distances at which the fare per mile may change.  Beyond the last, a longer
+# distance (often a broken meter) does not raise the estimate.
+FARE_KNOTS = (0, 1, 2, 5, 10, 20, 50, 100)
+
+
+def fare_model_rows(located: DataFrame) -> DataFrame:
+    """The model's input: every located trip whose total fare is a finite number."""
+    fare = F.col("total_amount")
+    known = fare.isNotNull() & ~F.isnan(fare) & (F.abs(fare) != F.lit(float("inf")))
+    return located.where(known).select(
+        "trip_distance", hour_of_day(F.col("tpep_pickup_datetime")).alias("pickup_hour"), "pickup_zone", "dropoff_zone", "total_amount"
+    )
 
-    Features: distance, pickup hour (one-hot), pickup and dropoff zone (one-hot,
-    unseen zones mapped to an extra slot).  Trained on located trips with a
-    non-negative fare and a distance within the 3-sigma cap, split at random into
-    training and test rows.  One row per split with its rows, RMSE, MAE, R^2 and
-    the RMSE of always predicting the training mean.
+
+def fit_fare_model(rows: DataFrame):
+    """A linear model of ``total_amount``, fitted on rows of :func:`fare_model_rows`.
+
+    Features are the miles driven within each pair of neighbouring ``FARE_KNOTS``,
+    the pickup hour and both zones; a zone that the rows lack gets a slot of its own.
     """
     from pyspark.ml import Pipeline
-    from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+    from pyspark.ml.feature import OneHotEncoder, SQLTransformer, StringIndexer, VectorAssembler
     from pyspark.ml.regression import LinearRegression
 
-    cap = distance_cap(located)
-    rows = located.where(F.col("total_amount").isNotNull() & (F.col("total_amount") >= 0))
-    if cap is not None:
-        rows = rows.where(F.col("trip_distance") <= F.lit(cap))
-    # The narrow model input is saved once to the checkpoint folder: fitting and
-    # scoring read it several times, and a saved input keeps the random split
-    # stable if a task is retried.
-    rows = rows.select(
-        F.col("trip_distance").alias("distance"),
-        hour_of_day(F.col("tpep_pickup_datetime")).alias("hour"),
-        "pickup_zone",
-        "dropoff_zone",
-        F.col("total_amount").alias("label"),
-    ).checkpoint(eager=True)
-    train, test = rows.randomSplit([1.0 - test_fraction, test_fraction], seed=seed)
+    miles = [f"miles_{low}" for low in FARE_KNOTS[:-1]]
+    parts = [
+        f"least(greatest(trip_distance - {low}, 0D), {high - low}D) AS {name}"
+        for name, low, high in zip(miles, FARE_KNOTS, FARE_KNOTS[1:])
+    ]
     stages = [
+        SQLTransformer(statement=f"SELECT *, {', '.join(parts)} FROM __THIS__"),
         StringIndexer(inputCols=["pickup_zone", "dropoff_zone"], outputCols=["pz_i", "dz_i"], handleInvalid="keep"),
-        OneHotEncoder(inputCols=["pz_i", "dz_i", "hour"], outputCols=["pz_v", "dz_v", "hour_v"], handleInvalid="keep"),
-        VectorAssembler(inputCols=["distance", "hour_v", "pz_v", "dz_v"], outputCol="features"),
-        LinearRegression(featuresCol="features", labelCol="label", regParam=0.01, elasticNetParam=0.0),
+        OneHotEncoder(inputCols=["pz_i", "dz_i", "pickup_hour"], outputCols=["pz_v", "dz_v", "hour_v"], handleInvalid="keep"),
+        VectorAssembler(inputCols=[*miles, "hour_v", "pz_v", "dz_v"], outputCol="features"),
+        LinearRegression(labelCol="total_amount", predictionCol="predicted_fare", regParam=0.01, elasticNetParam=0.0),
     ]
-    model = Pipeline(stages=stages).fit(train)
-    train_mean = train.agg(F.avg("label")).scalar()
-
-    def metrics(split: str, df: DataFrame) -> DataFrame:
-        scored = model.transform(df)
-        err = F.col("prediction") - F.col("label")
-        base = F.lit(train_mean) - F.col("label")
-        return scored.agg(
-            F.lit(split).alias("split"),
-            F.count(F.lit(1)).alias("rows"),
-            F.sqrt(F.avg(err * err)).alias("rmse"),
-            F.avg(F.abs(err)).alias("mae"),
-            (F.lit(1.0) - F.sum(err * err) / F.sum((F.col("label") - F.lit(train_mean)) ** 2)).alias("r2"),
-            F.sqrt(F.avg(base * base)).alias("mean_predictor_rmse"),
-        )
+    return Pipeline(stages=stages).fit(rows)
 
-    return metrics("train", train).unionByName(metrics("test", test))
+
+def fare_estimate_model(located: DataFrame, seed: int = 42, test_fraction: float = 0.2) -> DataFrame:
+    """Fares of held-out trips as a model of all other trips predicts them.
+
+    Every located trip with a known fare is used, refunds and very long rides
+    included: a random ``test_fraction`` is held out, the rest trains the model.
+    Returns the held-out rows of :func:`fare_model_rows` with ``predicted_fare``,
+    which is NULL when there is no trip to learn from.
+    """
+    # Saved once: fitting reads the rows several times, and a saved input keeps the
+    # random split stable if a task is retried.
+    rows = fare_model_rows(located).checkpoint(eager=True)
+    train, test = rows.randomSplit([1.0 - test_fraction, test_fraction], seed=seed)
+    if train.isEmpty():
+        return test.withColumn("predicted_fare", F.lit(None).cast("double"))
+    return fit_fare_model(train).transform(test).select(*rows.columns, "predicted_fare")
 
 
-def demand_forecast_by_zone_hour(pickup_labelled: DataFrame, recent_days: int = 7) -> DataFrame:
+def demand_forecast_by_zone_hour(pickup_labelled: DataFrame, zones: DataFrame, recent_days: int = 7) -> DataFrame:
     """Next-day pickups per zone and hour from the history of labelled pickups.
 
     The forecast day is the day after the last pickup date.  For each zone and hour
     it averages two means over the history, in which a day without pickups counts
     as zero: the mean over past days of the same weekday, and the mean over the
-    last ``recent_days`` days.  Only zone-hours with any history appear; the rest
-    forecast zero.
+    last ``recent_days`` days.  Returns one row for each named zone of ``zones`` and
+    each of the 24 hours; those without history forecast zero.  Without any pickup
+    ``forecast_date`` is NULL.
     """
     rows = pickup_labelled.where(F.col("pickup_zone").isNotNull())
     ts = F.col("tpep_pickup_datetime")
@@ -187,9 +191,12 @@ def demand_forecast_by_zone_hour(pickup_labelled: DataFrame, recent_days: int =
         F.sum(F.when(same_weekday, F.col("n")).otherwise(0)).alias("same_sum"),
         F.sum(F.when(recent, F.col("n")).otherwise(0)).alias("recent_sum"),
     )
+    known = zones.where(F.col("zone").isNotNull()).select("zone").distinct()
+    grid = known.select("zone", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("hour"))
+    past = grid.join(sums, ["zone", "hour"], "left").fillna(0, ["same_sum", "recent_sum"])
     same_mean = F.when(n_same > 0, F.col("same_sum") / n_same)
     recent_mean = F.when(n_recent > 0, F.col("recent_sum") / n_recent)
     forecast = F.coalesce((same_mean + recent_mean) / F.lit(2.0), same_mean, recent_mean, F.lit(0.0))
-    return sums.select(
+    return past.select(
         "zone", "hour", target.alias("forecast_date"), F.round(forecast, 4).alias("forecast_pickups")
     )

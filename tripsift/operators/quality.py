@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 
 from tripsift.functions.cells import normalized_cell
 from tripsift.functions.ids import forget_entry_id, forget_entry_status
+from tripsift.functions.numeric import distance_bin
 from tripsift.functions.time import pickup_date
-from tripsift.operators.joins import broadcast_if_bounded
+from tripsift.operators.joins import bounded_rows, broadcast_if_bounded
 from tripsift.operators.labelling import cell_match_counts
 from tripsift.operators.selection import (
     DEFAULT_END,
@@ -30,6 +31,9 @@ from tripsift.sources.readers import zones_lookup
 
 PICKUP = "tpep_pickup_datetime"
 
+# Hashes of repeated rows that are still broadcast: 8 bytes each.
+MOST_REPEATED = 10_000_000
+
 
 def _stack(named_counts: list[tuple[str, str]], key: str, value: str) -> Column:
     """A ``stack`` generator turning one row of counts into (key, value) rows."""
@@ -113,36 +117,45 @@ def dedup_trips(trips: DataFrame) -> DataFrame:
     return trips.dropDuplicates()
 
 
+def _repeat_candidates(trips: DataFrame) -> DataFrame:
+    """All rows that occur more than once, and the few whose hash meets another row's.
+
+    Only row hashes are shuffled to find them.  Where more than ``MOST_REPEATED``
+    hashes repeat, every row is a candidate.
+    """
+    hashed = trips.withColumn("_hash", F.xxhash64(*trips.columns))
+    counts = hashed.groupBy("_hash").agg(F.count(F.lit(1)).alias("_rows"))
+    repeated = counts.where(F.col("_rows") >= 2).select("_hash").checkpoint()
+    if not bounded_rows(repeated, MOST_REPEATED):
+        return trips
+    return hashed.join(F.broadcast(repeated), "_hash", "left_semi").drop("_hash")
+
+
 def repeated_trip_report(trips: DataFrame) -> DataFrame:
     """Rows delivered more than once, with the number of identical ``copies``."""
-    columns = trips.columns
-    return trips.groupBy(*columns).agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
+    groups = _repeat_candidates(trips).groupBy(*trips.columns)
+    return groups.agg(F.count(F.lit(1)).alias("copies")).where(F.col("copies") >= 2)
 
 
 def validate_inputs(trips: DataFrame, zones_raw: DataFrame, forget_raw: DataFrame) -> DataFrame:
     """Defect counts of the three inputs before a run; always nine rows.
 
-    The trip counts come from one pass that also groups identical rows, so repeated
-    deliveries are counted without a second scan.
+    Repeated deliveries are counted by :func:`repeated_trip_report`, all other trip
+    defects in one pass.
     """
-    columns = [c for c in TRIP_COLUMNS if c in trips.columns]
-    copies = trips.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-    n = F.col("_copies")
+    trips = trips.select(*[c for c in TRIP_COLUMNS if c in trips.columns])
     zero = F.lit(0).cast("long")
 
-    def weighted(cond: Column) -> Column:
-        return F.sum(F.when(cond, n).otherwise(zero)).cast("long")
-
     def missing(col: str) -> Column:
         return F.col(col).isNull() | (F.col(col) == F.lit(""))
 
-    trip_counts = copies.agg(
-        weighted(~F.coalesce(valid_distance(copies), F.lit(False))).alias("bad_distance"),
-        weighted(missing("pickup_h3_index")).alias("missing_pickup_cell"),
-        weighted(missing("dropoff_h3_index")).alias("missing_dropoff_cell"),
-        weighted(F.col("taxi_id").isNull()).alias("null_taxi_id"),
-        F.sum(n - F.lit(1)).cast("long").alias("repeated_row"),
-    )
+    repeated = repeated_trip_report(trips).agg(F.sum(F.col("copies") - 1).alias("repeated_row"))
+    trip_counts = trips.agg(
+        _count_if(~F.coalesce(valid_distance(trips), F.lit(False))).alias("bad_distance"),
+        _count_if(missing("pickup_h3_index")).alias("missing_pickup_cell"),
+        _count_if(missing("dropoff_h3_index")).alias("missing_dropoff_cell"),
+        _count_if(F.col("taxi_id").isNull()).alias("null_taxi_id"),
+    ).withColumn("repeated_row", repeated.scalar())
     trip_rows = trip_counts.select(
         F.lit("trips").alias("input"),
         _stack(
@@ -256,30 +269,25 @@ def timestamp_anomalies(trips: DataFrame) -> DataFrame:
     )
 
 
-def report_reconciliation(
-    pickups_zone: DataFrame,
-    pickups_borough: DataFrame,
-    dropoffs_zone: DataFrame,
-    dropoffs_borough: DataFrame,
-    fares: DataFrame,
-    located: DataFrame,
-) -> DataFrame:
-    """Cross-checks of report totals; always three rows with both totals and agreement."""
-
-    def total(df: DataFrame, col: str | None, name: str) -> DataFrame:
-        value = F.sum(col).cast("long") if col else F.count(F.lit(1))
-        return df.agg(F.coalesce(value, F.lit(0).cast("long")).alias(name))
-
-    checks = [
-        ("pickups_zone_vs_borough", total(pickups_zone, "number_of_pickups", "l"), total(pickups_borough, "number_of_pickups", "r")),
-        ("dropoffs_zone_vs_borough", total(dropoffs_zone, "number_of_dropoffs", "l"), total(dropoffs_borough, "number_of_dropoffs", "r")),
-        ("fare_bins_vs_located", total(fares, "number_of_trips", "l"), total(located, None, "r")),
-    ]
-    rows = None
-    for name, left, right in checks:
-        # The right total is a scalar subquery over a one-row aggregate.
-        pair = left.select(
-            F.lit(name).alias("check"), F.col("l").alias("left_total"), right.scalar().alias("right_total")
+def report_reconciliation(pickup_labelled: DataFrame, dropoff_labelled: DataFrame, located: DataFrame) -> DataFrame:
+    """Cross-checks of report totals; always three rows with both totals and agreement.
+
+    Trips are grouped once for each check: by both areas of an end, and by distance
+    bin with a grand total beside the bins.
+    """
+
+    def by_area(labelled: DataFrame, end: str) -> DataFrame:
+        groups = labelled.groupBy(f"{end}_zone", f"{end}_borough").agg(F.count(F.lit(1)).alias("n"))
+        return totals(groups, f"{end}s_zone_vs_borough", F.col(f"{end}_zone").isNotNull(), F.col(f"{end}_borough").isNotNull())
+
+    def totals(groups: DataFrame, check: str, left: Column, right: Column) -> DataFrame:
+        sums = [F.coalesce(F.sum(F.when(side, F.col("n"))), F.lit(0).cast("long")) for side in (left, right)]
+        return groups.agg(sums[0].alias("left_total"), sums[1].alias("right_total")).select(
+            F.lit(check).alias("check"), "left_total", "right_total"
         )
-        rows = pair if rows is None else rows.unionByName(pair)
+
+    bins = located.select(distance_bin(F.col("trip_distance")).alias("bin")).rollup("bin")
+    bins = bins.agg(F.count(F.lit(1)).alias("n"), F.grouping("bin").alias("all_bins"))
+    rows = by_area(pickup_labelled, "pickup").unionByName(by_area(dropoff_labelled, "dropoff"))
+    rows = rows.unionByName(totals(bins, "fare_bins_vs_located", F.col("all_bins") == 0, F.col("all_bins") == 1))
     return rows.withColumn("agrees", F.col("left_total") == F.col("right_total"))

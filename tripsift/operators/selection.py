@@ -122,7 +122,7 @@ def quarantine_reason(trips: DataFrame, start: dt.date = DEFAULT_START, end: dt.
         F.when(d.isNull(), F.lit("null_distance"))
         .when(F.isnan(d) | (F.abs(d) == F.lit(float("inf"))), F.lit("not_finite_distance"))
         .when(d <= 0, F.lit("non_positive_distance"))
-        .when(~pickup_in_window(trips, start, end), F.lit("outside_window"))
+        .when(~F.coalesce(pickup_in_window(trips, start, end), F.lit(False)), F.lit("outside_window"))
     )
 
 

@@ -276,14 +276,7 @@ def timestamp_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     stages = build_stages(load_inputs(spark, tables_dir))
-    return quality.report_reconciliation(
-        reports.pickups_by(stages.pickup_labelled, "zone"),
-        reports.pickups_by(stages.pickup_labelled, "borough"),
-        reports.dropoff_stats_by(stages.dropoff_labelled, "zone"),
-        reports.dropoff_stats_by(stages.dropoff_labelled, "borough"),
-        reports.fare_by_distance(stages.located),
-        stages.located,
-    )
+    return quality.report_reconciliation(stages.pickup_labelled, stages.dropoff_labelled, stages.located)
 
 
 # --- estimates and models --------------------------------------------------------------
@@ -314,7 +307,8 @@ def fare_estimate_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def demand_forecast_by_zone_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return modeling.demand_forecast_by_zone_hour(build_stages(load_inputs(spark, tables_dir)).pickup_labelled)
+    inputs = load_inputs(spark, tables_dir)
+    return modeling.demand_forecast_by_zone_hour(build_stages(inputs).pickup_labelled, inputs.zones)
 
 
 # --- jobs that write -------------------------------------------------------------------

@@ -17,6 +17,8 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # About 128 MiB of Parquet per scan task.
     "spark.sql.files.maxPartitionBytes": str(128 * 1024 * 1024),
+    # Checkpointed intermediates go when nothing refers to them any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Streaming state (deduplication keeps every distinct row) on local disk of
     # each executor, checkpointed to the shared folder, instead of on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
