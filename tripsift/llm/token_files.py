@@ -9,6 +9,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from string import ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pyarrow as pa
@@ -17,17 +18,29 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tripsift.llm import range_coder
-from tripsift.llm.words import WHITE_SPACE, find_words, slices
+from tripsift.llm.words import WHITE_SPACE, Words, find_words, slices
 
 #: A row is complete when it has so many ids; blocks of one row are coded together.
 ROW_IDS = 4 << 20
 
 
+def _with_marks(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> str:
+    """The words from ``starts`` to ``ends`` of ``data``, each with a mark behind it as a word of its own."""
+    sizes = ends - starts
+    before = np.cumsum(sizes) - sizes
+    at = np.arange(sizes.sum())
+    text = np.full(len(at) + 3 * len(sizes), ord(" "), np.uint8)
+    text[at + np.repeat(3 * np.arange(len(sizes)), sizes)] = data[at + np.repeat(starts - before, sizes)]
+    text[before + sizes + 3 * np.arange(len(sizes)) + 1] = 0
+    return text.tobytes().decode()
+
+
 class WordTokenizer:
     """Token ids of texts, for tokenizers that treat each word between white space by itself.
 
     Each distinct word is tokenized once and then looked up: a table maps word
-    hashes to ids met before.  It starts afresh when it holds ``MOST_IDS``.
+    hashes to ids met before.  It starts afresh when it holds ``MOST_IDS``.  Where the
+    tokenizer's normalizer lower-cases, words that differ in case only share an entry.
     """
 
     SLOTS = 1 << 21
@@ -37,6 +50,10 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_file(path)
         # A word of its own between others shows where their ids end.
         self.mark = self.tokenizer.encode("\0", add_special_tokens=False).ids
+        normalizer = self.tokenizer.normalizer
+        self.lower_cases = normalizer is not None and normalizer.normalize_str(ascii_uppercase) == ascii_lowercase
+        # Tokens such as those for the end of a text can depend on case all the same.
+        self.added = [token.content.lower().encode() for token in self.tokenizer.get_added_tokens_decoder().values()]
         self._clear()
 
     def _clear(self) -> None:
@@ -44,30 +61,35 @@ class WordTokenizer:
         self.starts, self.sizes = np.zeros(self.SLOTS, np.int32), np.zeros(self.SLOTS, np.int32)
         self.ids, self.used = np.zeros(1 << 16, np.int32), 0
 
-    def _tokenize(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of ``words``, and how many each has."""
+    def _tokenize(self, words: Words, picked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the ``picked`` words, and how many each has."""
+        starts, ends = words.starts[picked], words.ends[picked]
         if len(self.mark) == 1:
-            ids = np.array(self.tokenizer.encode(" \0 ".join(words), add_special_tokens=False).ids, np.int32)
+            encoded = self.tokenizer.encode_batch_fast([_with_marks(words.data, starts, ends)], add_special_tokens=False)
+            ids = np.array(encoded[0].ids, np.int32)
             marks = np.flatnonzero(ids == self.mark[0])
-            if len(marks) == len(words) - 1:
-                sizes = np.diff(np.concatenate([[-1], marks, [len(ids)]])) - 1
-                return np.delete(ids, marks), sizes
-        each = [found.ids for found in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+            if len(marks) == len(picked):
+                return np.delete(ids, marks), np.diff(marks, prepend=-1) - 1
+        texts = [words.data[a:b].tobytes().decode() for a, b in zip(starts, ends)]
+        each = [found.ids for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         return np.array([i for ids in each for i in ids], np.int32), np.array([len(ids) for ids in each])
 
+    def _has_added(self, words: Words) -> bool:
+        text = words.data[words.offsets[0] : words.offsets[-1]].tobytes().lower()
+        return any(token in text for token in self.added)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts``, and how many each text has."""
         words = find_words(texts, WHITE_SPACE)
         if self.used > self.MOST_IDS:
             self._clear()
-        hashes = words.hashes(fold_case=False)
+        hashes = words.hashes(fold_case=self.lower_cases and not self._has_added(words))
         slots = (hashes & np.uint64(self.SLOTS - 1)).astype(np.int64)
         starts, sizes = self.starts[slots], self.sizes[slots]
         new = np.flatnonzero(self.keys[slots] != hashes)
         if len(new):
             keys, first, same = np.unique(hashes[new], return_index=True, return_inverse=True)
-            spans = zip(words.starts[new[first]], words.ends[new[first]])
-            ids, counts = self._tokenize([words.data[a:b].tobytes().decode() for a, b in spans])
+            ids, counts = self._tokenize(words, new[first])
             begins = self.used + np.cumsum(counts) - counts
             if self.used + len(ids) > len(self.ids):
                 self.ids = np.concatenate([self.ids, np.zeros(len(self.ids) + len(ids), np.int32)])
