@@ -71,6 +71,8 @@ def test_range_coder_round_trip(size):
 
 def test_token_files_hold_the_tokenizers_ids(spark):
     texts = ["Hello world's end", None, "", "É é́ <|endoftext|> \0 x y", "don't   stop\n\n123", "word " * 9000, "Hello"]
+    # Case matters to the tokenizer in its own marks only.
+    texts += ["HELLO hello É É", "<|ENDOFTEXT|> Hello"]
     rows = [(9 - i, text) for i, text in enumerate(texts)] + [(None, "lost")]
     written = to_token_rows(spark.createDataFrame(rows, "doc_id long, text string").repartition(4))
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
