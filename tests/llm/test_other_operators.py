@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tripsift.llm import range_coder
-from tripsift.llm.lm_scoring import score_documents, train_language_model
+from tripsift.llm.lm_scoring import score_documents, train_language_model, vocabulary_side
 from tripsift.llm.main_text import extract_main_text
 from tripsift.llm.near_vectors import Hashing, near_vectors
 from tripsift.llm.token_files import read_token_rows, to_token_rows
@@ -107,6 +107,24 @@ def test_prose_scores_above_shuffled_prose(spark):
     assert score_documents(empty, train_language_model(empty)).count() == 0
 
 
+def test_unseen_words_score_below_rare_and_common_ones(spark):
+    # Invented words, most of them too rare for the vocabulary.
+    pick = random.Random(1)
+    words, weights = [f"w{i}" for i in range(6000)], [1 / (i + 5) for i in range(6000)]
+    corpus = [(i, " ".join(pick.choices(words, weights, k=300))) for i in range(200)]
+    docs = spark.createDataFrame([*corpus, (200, "twice twice once")], "doc_id long, text string")
+    model = train_language_model(docs)
+    rows = [(i, " ".join(pick.choices(words, weights, k=100))) for i in range(20)]
+    rows += [(100 + i, " ".join(f"junk{pick.random()}" for _ in range(50))) for i in range(20)]
+    rows += [(None, "twice"), (None, "once"), (None, "never")]
+    found = score_documents(spark.createDataFrame(rows, docs.schema), model).collect()
+    scores = {r.doc_id: r.mean_log_likelihood for r in found}
+    assert max(scores[100 + i] for i in range(20)) < min(scores[i] for i in range(20))
+    never, once, twice = sorted(r.log_likelihood for r in found if r.doc_id is None)
+    assert (once - never, twice - never) == pytest.approx((np.log(2), np.log(3)))
+    assert vocabulary_side(10**9) > vocabulary_side(10**8) > vocabulary_side(10**6)
+
+
 def test_pipeline_stages_keep_columns_and_clean_documents(spark, data_dir):
     import corpus_pipeline
 

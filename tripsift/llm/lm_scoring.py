@@ -4,10 +4,15 @@ The model predicts a word from the two words before it and the two after it.  Th
 sum of the log-probabilities of all words of a text, each given its neighbours,
 is its masked pseudo-likelihood: word salad and boilerplate score low, ordinary
 prose scores high.
+
+The network knows the most common words, more of them the larger the corpus.  It
+predicts any other word as such, and how common that very word is among the other
+words of the corpus gives its share of that prediction.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass, fields
 
@@ -19,16 +24,22 @@ from pyspark.sql import functions as F
 from tripsift.llm.storage import Workspace
 from tripsift.llm.words import PUNCTUATION, find_words, slices
 
-#: Words are numbered by how common they are; a number is a class of 32 and a member of it.
+#: Words are numbered by how common they are; a number is a class and a member of it, of so many each at least.
 SIDE = 32
-VOCABULARY = SIDE * SIDE
-#: All words beyond the vocabulary, and what lies beyond the ends of a text.
-OTHER, EDGE = VOCABULARY - 2, VOCABULARY - 1
 WIDTH = 16
 _NEIGHBOURS = (-2, -1, 1, 2)
 _BATCH = 4096
 
 
+def vocabulary_side(total: int) -> int:
+    """How many classes, and members of each, the vocabulary of a corpus of ``total`` words has.
+
+    The vocabulary grows with the square root of the corpus, so that each of its
+    words is seen more often in a larger one.
+    """
+    return max(SIDE, math.ceil(total**0.25 / 2))
+
+
 @dataclass
 class Network:
     """One hidden layer over the neighbours, and two softmax steps: the word's class, then the member."""
@@ -43,8 +54,9 @@ class Network:
     def start(cls, counts: np.ndarray, seed: int) -> Network:
         """A network that knows how common each word is, and nothing of its neighbours."""
         random = np.random.default_rng(seed)
-        share = (counts + 1.0).reshape(SIDE, SIDE)
-        scale = [(len(_NEIGHBOURS), VOCABULARY, WIDTH), (WIDTH, SIDE), (WIDTH, SIDE)]
+        side = math.isqrt(len(counts))
+        share = (counts + 1.0).reshape(side, side)
+        scale = [(len(_NEIGHBOURS), len(counts), WIDTH), (WIDTH, side), (WIDTH, side)]
         one, two, three = (random.normal(0, 0.1, shape).astype(np.float32) for shape in scale)
         of_class = np.log(share.sum(axis=1) / share.sum()).astype(np.float32)
         return cls(one, two, of_class, three, np.log(share / share.sum(axis=1, keepdims=True)).astype(np.float32))
@@ -62,16 +74,19 @@ class Network:
         return Network(*parts)
 
     def _forward(self, around: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, ...]:
-        hidden = np.tanh(sum(table[column] for table, column in zip(self.neighbours, around)))
-        group, member = words // SIDE, words % SIDE
+        """The hidden layer, and the probabilities of all classes and members with those picked; a column for each word."""
+        hidden = np.tanh(sum(table.take(column, axis=0) for table, column in zip(self.neighbours, around)))
+        group, member = np.divmod(words, len(self.class_bias))
         steps = []
-        for logits, picked in (
-            (hidden @ self.classes + self.class_bias, group),
-            (hidden @ self.members + self.member_bias[group], member),
+        for weights, bias, picked in (
+            (self.classes, self.class_bias[:, None], group),
+            (self.members, np.ascontiguousarray(self.member_bias.T).take(group, axis=1), member),
         ):
-            logits -= logits.max(axis=1, keepdims=True)
+            logits = weights.T @ hidden.T
+            logits += bias
+            logits -= logits.max(axis=0)
             np.exp(logits, out=logits)
-            logits /= logits.sum(axis=1, keepdims=True)
+            logits /= logits.sum(axis=0)
             steps += [logits, picked]
         return hidden, *steps
 
@@ -79,57 +94,64 @@ class Network:
         """Of each word, given the words around it."""
         _, of_class, group, of_member, member = self._forward(around, words)
         rows = np.arange(len(words))
-        return np.log(of_class[rows, group]) + np.log(of_member[rows, member])
+        return np.log(of_class[group, rows]) + np.log(of_member[member, rows])
 
     def learn(self, around: np.ndarray, words: np.ndarray, rate: float) -> None:
         """One step of gradient descent."""
         hidden, of_class, group, of_member, member = self._forward(around, words)
         rows = np.arange(len(words))
-        of_class[rows, group] -= 1
-        of_member[rows, member] -= 1
-        back = (of_class @ self.classes.T + of_member @ self.members.T) * (1 - hidden * hidden)
+        of_class[group, rows] -= 1
+        of_member[member, rows] -= 1
+        back = (of_class.T @ self.classes.T + of_member.T @ self.members.T) * (1 - hidden * hidden)
         step = rate / len(words)
-        self.classes -= step * (hidden.T @ of_class)
-        self.members -= step * (hidden.T @ of_member)
-        self.class_bias -= step * of_class.sum(axis=0)
-        order = np.argsort(group.astype(np.int16), kind="stable")
-        _add(self.member_bias, group[order], of_member[order], -step)
+        self.classes -= step * (of_class @ hidden).T
+        self.members -= step * (of_member @ hidden).T
+        self.class_bias -= step * of_class.sum(axis=1)
+        order, heads = _sorted(group, len(self.class_bias))
+        self.member_bias[group[order[heads]]] -= step * np.add.reduceat(of_member.take(order, axis=1), heads, axis=1).T
         for table, column in zip(self.neighbours, around):
-            order = np.argsort(column.astype(np.int16), kind="stable")
+            order, heads = _sorted(column, len(table))
+            sums = np.add.reduceat(back.take(order, axis=0), heads, axis=0)
             # Rare neighbours learn as fast as common ones: each row moves by its mean gradient.
-            _add(table, column[order], back[order], -rate / 64, mean=True)
+            sums *= (rate / 64 / np.sqrt(np.diff(heads, append=len(order)))).astype(np.float32)[:, None]
+            table[column[order[heads]]] -= sums
 
 
-def _add(table: np.ndarray, rows: np.ndarray, values: np.ndarray, factor: float, mean: bool = False) -> None:
-    """Add to each row of ``table`` what ``values`` hold for it; ``rows`` are sorted."""
-    heads = np.flatnonzero(np.concatenate([[True], rows[1:] != rows[:-1]]))
-    sums = np.add.reduceat(values, heads, axis=0) * np.float32(factor)
-    if mean:
-        sums /= np.sqrt(np.diff(np.concatenate([heads, [len(rows)]]))).astype(np.float32)[:, None]
-    table[rows[heads]] += sums
+def _sorted(numbers: np.ndarray, below: int) -> tuple[np.ndarray, np.ndarray]:
+    """The order that sorts ``numbers``, and where in it each number starts."""
+    # numpy sorts 16-bit integers in linear time.
+    numbers = numbers.astype(np.min_scalar_type(below))
+    order = np.argsort(numbers, kind="stable")
+    ranked = numbers[order]
+    return order, np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]]))
 
 
 class _Reader:
-    """Numbers the words of texts by a vocabulary of word hashes."""
+    """Numbers the words of texts by a vocabulary of word hashes.
 
-    def __init__(self, vocabulary: np.ndarray):
+    The last two of ``size`` numbers are for all words beyond the vocabulary, and
+    for what lies beyond the ends of a text.
+    """
+
+    def __init__(self, vocabulary: np.ndarray, size: int):
+        self.other, self.edge = size - 2, size - 1
         self.order = np.argsort(vocabulary)
         self.hashes = vocabulary[self.order]
 
-    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Neighbours of each word, the words, and where each text starts."""
+    def read(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Neighbours of each word, the words, their hashes, and where each text starts."""
         words = find_words(texts, PUNCTUATION)
         hashes = words.hashes()
-        numbers = np.full(len(hashes), OTHER)
+        numbers = np.full(len(hashes), self.other)
         if len(self.hashes):
             places = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-            numbers = np.where(self.hashes[places] == hashes, self.order[places], OTHER)
+            numbers = np.where(self.hashes[places] == hashes, self.order[places], self.other)
         # Two places beyond the ends of each text.
         text = np.repeat(np.arange(len(texts)), words.counts())
-        spaced = np.full(len(hashes) + 2 * len(texts) + 2, EDGE)
+        spaced = np.full(len(hashes) + 2 * len(texts) + 2, self.edge)
         at = np.arange(len(hashes)) + 2 * text + 2
         spaced[at] = numbers
-        return np.stack([spaced[at + shift] for shift in _NEIGHBOURS]), numbers, words.bounds
+        return np.stack([spaced[at + shift] for shift in _NEIGHBOURS]), numbers, hashes, words.bounds
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -142,6 +164,11 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class LanguageModel:
     vocabulary: np.ndarray
     network: Network
+    #: How often the corpus has each ``word``, by its hash.
+    counts: DataFrame
+    #: How many words of the corpus lie beyond the vocabulary, and how many different ones.
+    others: int
+    different_others: int
 
 
 def train_language_model(docs: DataFrame, seed: int = 0, rate: float = 4.0) -> LanguageModel:
@@ -152,22 +179,25 @@ def train_language_model(docs: DataFrame, seed: int = 0, rate: float = 4.0) -> L
     partition, all from the same start.  The model is the mean of these networks,
     weighted by the words they have seen, which Spark sums up parameter by
     parameter.  Only the vocabulary and one network reach the driver; their size
-    is fixed.
+    grows with the square root of the corpus.  The counts of all words stay in a
+    saved table.
     """
     counts = docs.select("text").mapInArrow(_count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     counts = Workspace(docs.sparkSession, "word-counts").save(counts)
-    common = counts.orderBy(F.desc("n"), "word").limit(OTHER).collect()
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    vocabulary = np.array([row["word"] for row in common], np.int64).view(np.uint64)
-    sizes = np.zeros(VOCABULARY)
-    sizes[: len(common)] = [row["n"] for row in common]
-    sizes[OTHER] = total - sizes.sum()
+    total, different = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
+    size = vocabulary_side(total) ** 2
+    common = counts.orderBy(F.desc("n"), "word").limit(size - 2).toArrow()
+    vocabulary = common["word"].to_numpy().view(np.uint64)
+    sizes = np.zeros(size)
+    sizes[: len(common)] = common["n"].to_numpy()
+    others = int(total - sizes.sum())
+    sizes[size - 2] = others
     first = Network.start(sizes, seed)
 
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader, network, seen = _Reader(vocabulary), first.filled(first.flat()), 0
+        reader, network, seen = _Reader(vocabulary, size), first.filled(first.flat()), 0
         for batch in slices(batches, "text"):
-            around, words, _ = reader.read(batch.column(0))
+            around, words, *_ = reader.read(batch.column(0))
             # Mixed order, so that one document does not fill a step.
             order = np.random.default_rng(seed + seen).permutation(len(words))
             for start in range(0, len(words), _BATCH):
@@ -181,11 +211,12 @@ def train_language_model(docs: DataFrame, seed: int = 0, rate: float = 4.0) -> L
 
     trained = docs.select("text").mapInArrow(train, "place int, value double, seen long")
     mean = trained.groupBy("place").agg((F.sum("value") / F.sum("seen")).alias("value")).toArrow()
-    if not len(mean):
-        return LanguageModel(vocabulary, first)
-    values = np.zeros(len(mean))
-    values[mean["place"].to_numpy()] = mean["value"].to_numpy()
-    return LanguageModel(vocabulary, first.filled(values))
+    network = first
+    if len(mean):
+        values = np.zeros(len(mean))
+        values[mean["place"].to_numpy()] = mean["value"].to_numpy()
+        network = first.filled(values)
+    return LanguageModel(vocabulary, network, counts, others, different - len(common))
 
 
 def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -194,20 +225,35 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Needs ``doc_id`` and ``text``; returns ``doc_id``, ``n_words``,
     ``log_likelihood`` (sum over all words) and ``mean_log_likelihood`` (null for a
     null text or one without words, whose sum is 0).
+
+    A word beyond the vocabulary that the corpus has n times has n + 1 shares of
+    the probability of all such words, and a word that the corpus lacks has one.
     """
+    vocabulary, network = model.vocabulary, model.network
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        reader = _Reader(model.vocabulary)
+        reader = _Reader(vocabulary, network.member_bias.size)
         for batch in slices(batches, "text"):
-            around, words, bounds = reader.read(batch.column(1))
+            around, words, hashes, bounds = reader.read(batch.column(2))
             sums = np.zeros(len(words) + 1)
             for start in range(0, len(words), _BATCH):
                 part = slice(start, start + _BATCH)
-                sums[start + 1 : start + _BATCH + 1] = model.network.log_probabilities(around[:, part], words[part])
+                sums[start + 1 : start + _BATCH + 1] = network.log_probabilities(around[:, part], words[part])
             sums = np.cumsum(sums)
-            columns = [batch.column(0), pa.array(np.diff(bounds)), pa.array(sums[bounds[1:]] - sums[bounds[:-1]])]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_words", "log_likelihood"])
-
-    scored = docs.select("doc_id", "text")
-    found = scored.mapInArrow(score, f"doc_id {scored.schema['doc_id'].dataType.simpleString()}, n_words long, log_likelihood double")
-    return found.withColumn("mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
+            rare = np.flatnonzero(words == reader.other)
+            lists = pa.ListArray.from_arrays(np.searchsorted(rare, bounds).astype(np.int32), hashes[rare].view(np.int64))
+            columns = [*batch.columns[:2], pa.array(np.diff(bounds)), pa.array(sums[bounds[1:]] - sums[bounds[:-1]]), lists]
+            yield pa.RecordBatch.from_arrays(columns, ["row", "doc_id", "n_words", "common", "others"])
+
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", "text")
+    doc_id = rows.schema["doc_id"].dataType.simpleString()
+    found = rows.mapInArrow(score, f"row long, doc_id {doc_id}, n_words long, common double, others array<long>")
+    # Saved, so that both uses below see the same row numbers.
+    found = Workspace(docs.sparkSession, "word-scores").save(found)
+    words = found.select("row", F.explode("others").alias("word"))
+    # Each word is once in the counts, so they are the small side; a word without a count adds log(1).
+    shares = words.join(model.counts.hint("shuffle_hash"), "word").groupBy("row").agg(F.sum(F.log(F.col("n") + 1)).alias("shares"))
+    all_shares = math.log(model.others + model.different_others + 1)
+    likelihood = F.col("common") + F.coalesce("shares", F.lit(0.0)) - F.size("others") * F.lit(all_shares)
+    scored = found.join(shares, "row", "left").select("doc_id", "n_words", likelihood.alias("log_likelihood"))
+    return scored.withColumn("mean_log_likelihood", F.when(F.col("n_words") > 0, F.col("log_likelihood") / F.col("n_words")))
