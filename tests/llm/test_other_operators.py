@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from tripsift.llm import range_coder
 from tripsift.llm.lm_scoring import score_documents, train_language_model, vocabulary_side
-from tripsift.llm.main_text import extract_main_text
+from tripsift.llm.main_text import extract_main_text, parse_page
 from tripsift.llm.near_vectors import Hashing, near_vectors
 from tripsift.llm.token_files import read_token_rows, to_token_rows
 
@@ -57,6 +57,28 @@ def test_main_text_without_surroundings(spark):
     assert found.columns == ["page_id", "url", "host", "text"]
 
 
+def main_text(source: str) -> str:
+    page = parse_page(source)
+    return page.text_in(page.best().path)
+
+
+@pytest.mark.parametrize(
+    "frame",
+    [
+        '<body class="single-post has-sidebar">{}</body>',
+        '<body><div class="no-sidebar">{}</div></body>',
+        '<body><form id="aspnetForm">{}</form></body>',
+        '<body><div class="comments-open">{}</div></body>',
+        '<body><main class="search-page">{}</main></body>',
+    ],
+)
+def test_frames_around_the_page_are_not_outside_the_article(frame):
+    # An invented page with reader comments longer than the article.
+    page = """<header><h1>Site</h1></header><div class="sidebar">Other things</div><div class="text"><p>The article itself.</p></div>
+        <div id="comments"><p>{}</p></div><form>Search here</form>"""
+    assert main_text(frame.format(page.format("Reader says. " * 50))) == "The article itself."
+
+
 @pytest.mark.parametrize("size", [0, 1, range_coder.BLOCK, 3 * range_coder.BLOCK + 5])
 def test_range_coder_round_trip(size):
     random_ = np.random.default_rng(size)

@@ -37,13 +37,16 @@ _CONTAINERS = frozenset("html body main article section div aside nav header foo
 _BREAKS = frozenset("p h1 h2 h3 h4 h5 h6 li dt dd pre hr tr th tbody thead caption figcaption address summary details legend fieldset".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements, and words in a class, id or role, that mark what surrounds an article.
-_OUTSIDE_TAGS = frozenset("nav footer aside form head".split())
+_OUTSIDE_TAGS = frozenset("nav footer aside head".split())
 _OUTSIDE_WORDS = frozenset(
     """ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion nav navbar navigation menu
-    breadcrumb breadcrumbs footer sidebar widget widgets comment comments disqus respond replies cookie cookies consent
-    gdpr notice notices notification alert popup modal overlay newsletter subscribe subscription signup login search share
+    breadcrumb breadcrumbs footer sidebar widget widgets notice notices notification alert popup modal overlay newsletter subscribe subscription signup login search share
     sharing social related recommended recommendations complementary contentinfo toolbar pagination pager""".split()
 )
+#: The same for texts that can be longer than the article.
+_LONG_OUTSIDE_WORDS = frozenset("comment comments disqus respond replies cookie cookies consent gdpr".split())
+#: Names of these tell how the page is laid out around the article, not what they are.
+_NEVER_OUTSIDE = frozenset("html body main article".split())
 #: Words that name the article's own container; a header within is the article's, not the page's.
 _ARTICLE_WORDS = frozenset("article main post entry content story".split())
 _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -61,6 +64,9 @@ class _Container:
     tag: str
     outside: bool
     article: bool
+    #: Its name or tag says that it is outside, which the rest of the page may refute.
+    named_outside: bool
+    named_long: bool
     #: Only headings count in the header of an article.
     header: bool
     score: float = 0.0
@@ -70,7 +76,7 @@ class _Container:
 class Page:
     """Containers of a page, each after the one around it, and its blocks of text in order."""
 
-    containers: list[_Container] = field(default_factory=lambda: [_Container("", -1, "", False, False, False)])
+    containers: list[_Container] = field(default_factory=lambda: [_Container("", -1, "", False, False, False, False, False)])
     blocks: list[tuple[int, str]] = field(default_factory=list)
 
     def text_in(self, path: str) -> str:
@@ -84,15 +90,41 @@ class Page:
         return max(self.containers, key=lambda container: container.score)
 
 
-def _named(tag: str, attributes: str) -> tuple[str, bool, bool]:
-    """A container's step in a path, without numbers, and whether its names put it outside or around the article."""
+def _named(tag: str, attributes: str) -> tuple[str, set[str]]:
+    """A container's step in a path, without numbers, and the words that name it."""
     names, words = [], {tag}
     for match in _ATTRIBUTE.finditer(attributes):
         value = match[2] or match[3] or match[4] or ""
         words.update(word.lower() for word in _WORD.findall(value))
         if match[1].lower() == "class":
             names = sorted({re.sub(r"\d+", "#", name) for name in value.split()})
-    return ".".join([tag, *names]), tag in _OUTSIDE_TAGS or not words.isdisjoint(_OUTSIDE_WORDS), not words.isdisjoint(_ARTICLE_WORDS)
+    return ".".join([tag, *names]), words
+
+
+def _mark_outside(containers: list[_Container], sizes: list[int]) -> None:
+    """Mark containers that their names put outside the article, with all in them.
+
+    ``sizes`` has the text directly in each.  A form or "sidebar" that holds most of
+    the page's text is a frame around the article ("has-sidebar").  Reader comments
+    can be longer than the article, so they are one only if they hold everything.
+    """
+    if not any(container.named_outside or container.named_long for container in containers):
+        return
+
+    def held() -> list[int]:
+        sums = [0 if container.outside else size for container, size in zip(containers, sizes)]
+        for i in range(len(containers) - 1, 0, -1):
+            sums[containers[i].parent] += sums[i]
+        return sums
+
+    def mark(marked: list[bool]) -> None:
+        for i, container in enumerate(containers[1:], 1):
+            container.outside |= marked[i] or containers[container.parent].outside
+
+    sums = held()
+    mark([container.named_long and size < sums[0] for container, size in zip(containers, sums)])
+    sums = held()
+    mark([container.named_outside and 2 * size <= sums[0] for container, size in zip(containers, sums)])
 
 
 def parse_page(source: str) -> Page:
@@ -100,6 +132,7 @@ def parse_page(source: str) -> Page:
     page = Page()
     containers, current = page.containers, 0
     parts: list[str] = []
+    found: list[tuple[int, str, int]] = []
     linked = in_link = 0
     heading = False
 
@@ -110,8 +143,7 @@ def parse_page(source: str) -> Page:
         link_text, linked = linked, 0
         container = containers[current]
         if text and not container.outside and (heading or not container.header):
-            page.blocks.append((current, text))
-            container.score += max(0, len(text) - link_text) if not heading else 0
+            found.append((current, text, max(0, len(text) - link_text) if not heading else 0))
 
     place = 0
     for token in _TOKEN.finditer(source):
@@ -133,13 +165,18 @@ def parse_page(source: str) -> Page:
             end_block()
             heading, in_link = False, 0
             if not closing:
-                step, outside, article = _named(tag, token[4])
+                step, words = _named(tag, token[4])
                 around = containers[current]
                 if around.tag == "head" and tag == "body":
                     current, around = 0, containers[0]
                 header = tag == "header" or around.header
-                outside |= around.outside or (tag == "header" and not around.article)
-                containers.append(_Container(f"{around.path}/{step}", current, tag, outside, article or around.article, header))
+                outside = around.outside or tag in _OUTSIDE_TAGS or (tag == "header" and not around.article)
+                # "single-post" on the body does not make the page's header the article's.
+                article = around.article or (tag not in ("html", "body") and not words.isdisjoint(_ARTICLE_WORDS))
+                named = tag not in _NEVER_OUTSIDE
+                by_name = named and (tag == "form" or not words.isdisjoint(_OUTSIDE_WORDS))
+                by_long_name = named and not words.isdisjoint(_LONG_OUTSIDE_WORDS)
+                containers.append(_Container(f"{around.path}/{step}", current, tag, outside, article, by_name, by_long_name, header))
                 current = len(containers) - 1
             else:
                 match = current
@@ -149,6 +186,14 @@ def parse_page(source: str) -> Page:
                     current = containers[match].parent
     parts.append(source[place:])
     end_block()
+    sizes = [0] * len(containers)
+    for i, _, size in found:
+        sizes[i] += size + 1  # pages of mere links have a size, too
+    _mark_outside(containers, sizes)
+    for i, text, size in found:
+        if not containers[i].outside:
+            page.blocks.append((i, text))
+            containers[i].score += size
     for container in reversed(containers[1:]):
         containers[container.parent].score += container.score * _FADE
     return page
