@@ -59,7 +59,7 @@ def test_main_text_without_surroundings(spark):
 
 def main_text(source: str) -> str:
     page = parse_page(source)
-    return page.text_in(page.best().path)
+    return "\n".join(page.blocks[i][1] for i in page.places()[page.article()[0]])
 
 
 @pytest.mark.parametrize(
@@ -74,11 +74,22 @@ def main_text(source: str) -> str:
 )
 def test_frames_around_the_page_are_not_outside_the_article(frame):
     # An invented page with reader comments longer than the article.
-    page = """<header><h1>Site</h1></header><div class="sidebar">Other things</div><div class="text"><p>The article itself.</p></div>
+    page = """<nav>Site</nav><div class="sidebar">Other things</div><div class="text"><p>The article itself.</p></div>
         <div id="comments"><p>{}</p></div><form>Search here</form>"""
     assert main_text(frame.format(page.format("Reader says. " * 50))) == "The article itself."
 
 
+def test_titles_leads_and_second_sections_stay(spark):
+    # Invented pages of one host; the last one has a second section.
+    page = """<body><main>{}<h1>Title</h1><p>Lead</p><div class="body"><p>{}</p></div>{}</main><div>Unmarked links</div></body>"""
+    body, second = "The text. " * 20, "<section><p>" + "Section two. " * 14 + "</p></section>"
+    articles = [page.replace("main", tag) for tag in ("main", "article", "article", "article")]
+    rows = [(i, f"http://host.example/{i}", x.format("", body, second * (i == 3))) for i, x in enumerate(articles)]
+    texts = {r.page_id: r.text for r in extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    whole = f"Title\nLead\n{body.strip()}"
+    assert texts == {0: whole, 1: whole, 2: whole, 3: f"{whole}\n{('Section two. ' * 14).strip()}"}
+
+
 @pytest.mark.parametrize("size", [0, 1, range_coder.BLOCK, 3 * range_coder.BLOCK + 5])
 def test_range_coder_round_trip(size):
     random_ = np.random.default_rng(size)

@@ -63,7 +63,9 @@ class _Container:
     parent: int
     tag: str
     outside: bool
+    #: It, or one around it, is named as an article.
     article: bool
+    named_article: bool
     #: Its name or tag says that it is outside, which the rest of the page may refute.
     named_outside: bool
     named_long: bool
@@ -76,18 +78,41 @@ class _Container:
 class Page:
     """Containers of a page, each after the one around it, and its blocks of text in order."""
 
-    containers: list[_Container] = field(default_factory=lambda: [_Container("", -1, "", False, False, False, False, False)])
+    containers: list[_Container] = field(default_factory=lambda: [_Container("", -1, "", False, False, False, False, False, False)])
     blocks: list[tuple[int, str]] = field(default_factory=list)
 
-    def text_in(self, path: str) -> str:
-        """All blocks in containers with this path."""
-        inside = [False] * len(self.containers)
-        for i, container in enumerate(self.containers):
-            inside[i] = container.path == path or (container.parent >= 0 and inside[container.parent])
-        return "\n".join(text for i, text in self.blocks if inside[i])
-
-    def best(self) -> _Container:
-        return max(self.containers, key=lambda container: container.score)
+    def places(self) -> dict[str, list[int]]:
+        """For each path, the blocks in containers that have it."""
+        found: dict[str, list[int]] = {}
+        for place, (i, _) in enumerate(self.blocks):
+            while i >= 0:
+                found.setdefault(self.containers[i].path, []).append(place)
+                i = self.containers[i].parent
+        return found
+
+    def article(self) -> tuple[str, bool]:
+        """The path of the container with the article, and whether one named as an article was found.
+
+        The container with the best score often lacks the title and the lead, so the
+        article is the nearest ``article`` element around it, or else the outermost
+        container with such a name.  One that holds another ``article`` element is
+        the frame of several texts, not of this one.
+        """
+        articles = [int(x.tag == "article" and x.score > 0 and not x.outside) for x in self.containers]
+        for i in range(len(articles) - 1, 0, -1):
+            articles[self.containers[i].parent] += articles[i]
+        best = i = max(range(len(articles)), key=lambda i: self.containers[i].score)
+        named = False
+        while i >= 0:
+            container = self.containers[i]
+            if container.named_article:
+                if articles[i] - (container.tag == "article") > articles[best] * (i != best):
+                    break
+                best, named = i, True
+                if container.tag == "article":
+                    break
+            i = container.parent
+        return self.containers[best].path, named
 
 
 def _named(tag: str, attributes: str) -> tuple[str, set[str]]:
@@ -172,11 +197,12 @@ def parse_page(source: str) -> Page:
                 header = tag == "header" or around.header
                 outside = around.outside or tag in _OUTSIDE_TAGS or (tag == "header" and not around.article)
                 # "single-post" on the body does not make the page's header the article's.
-                article = around.article or (tag not in ("html", "body") and not words.isdisjoint(_ARTICLE_WORDS))
+                article = tag not in ("html", "body") and not words.isdisjoint(_ARTICLE_WORDS)
                 named = tag not in _NEVER_OUTSIDE
                 by_name = named and (tag == "form" or not words.isdisjoint(_OUTSIDE_WORDS))
                 by_long_name = named and not words.isdisjoint(_LONG_OUTSIDE_WORDS)
-                containers.append(_Container(f"{around.path}/{step}", current, tag, outside, article, by_name, by_long_name, header))
+                path = f"{around.path}/{step}"
+                containers.append(_Container(path, current, tag, outside, article or around.article, article, by_name, by_long_name, header))
                 current = len(containers) - 1
             else:
                 match = current
@@ -201,18 +227,24 @@ def parse_page(source: str) -> Page:
 
 def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches, "html"):
-        paths = [parse_page(source).best().path for source in batch.column(1).to_pylist()]
+        paths = [parse_page(source).article()[0] for source in batch.column(1).to_pylist()]
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(paths, pa.string())], ["host", "path"])
 
 
 def _main_text(page: Page, paths: list[str]) -> str:
-    """Text at the first of ``paths`` that holds most of what the page's best container does."""
-    best = page.best()
-    scores: dict[str, float] = {}
-    for container in page.containers:
-        scores[container.path] = scores.get(container.path, 0) + container.score
-    chosen = next((path for path in paths if scores.get(path, 0) > 0.5 * best.score), best.path)
-    return page.text_in(chosen)
+    """Text at the first of ``paths`` that holds all of the page's article, or most of its text if none is named so."""
+    own, named = page.article()
+    places = page.places()
+    least = set(places.get(own, ()))
+
+    def holds_it(path: str) -> bool:
+        blocks = places.get(path, ())
+        if named:
+            return least.issubset(blocks)
+        return 2 * sum(len(page.blocks[i][1]) for i in blocks) > sum(len(page.blocks[i][1]) for i in least)
+
+    chosen = next((path for path in paths if holds_it(path)), own)
+    return "\n".join(page.blocks[i][1] for i in places.get(chosen, ()))
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
