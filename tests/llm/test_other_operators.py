@@ -79,6 +79,11 @@ def test_frames_around_the_page_are_not_outside_the_article(frame):
     assert main_text(frame.format(page.format("Reader says. " * 50))) == "The article itself."
 
 
+def test_long_surroundings_beside_a_short_article_are_outside():
+    for name in ("ad", "widget"):
+        assert main_text(f'<body><div class="{name}">{"Something else. " * 20}</div><article><p>Short.</p></article></body>') == "Short."
+
+
 def test_titles_leads_and_second_sections_stay(spark):
     # Invented pages of one host; the last one has a second section.
     page = """<body><main>{}<h1>Title</h1><p>Lead</p><div class="body"><p>{}</p></div>{}</main><div>Unmarked links</div></body>"""
@@ -90,6 +95,18 @@ def test_titles_leads_and_second_sections_stay(spark):
     assert texts == {0: whole, 1: whole, 2: whole, 3: f"{whole}\n{('Section two. ' * 14).strip()}"}
 
 
+def test_every_template_of_a_host_has_votes(spark):
+    # Invented pages in twelve templates; the first page of each has long comments that nothing marks as such.
+    page = """<body><div class="{}"><p>{}</p></div><div class="below"><p>{}</p></div></body>"""
+    rows = []
+    for template in "abcdefghijkl":
+        for i in range(4):
+            source = page.format(template, "An article. " * (3 if i == 0 else 30), "Reader says. " * (20 if i == 0 else 1))
+            rows.append((i, f"http://host.example/{template}", source))
+    found = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string")).where("page_id = 0").collect()
+    assert [r.text for r in found] == [("An article. " * 3).strip()] * 12
+
+
 @pytest.mark.parametrize("size", [0, 1, range_coder.BLOCK, 3 * range_coder.BLOCK + 5])
 def test_range_coder_round_trip(size):
     random_ = np.random.default_rng(size)

@@ -2,9 +2,10 @@
 
 Pages of a host share templates, so the container that holds the article has the
 same path of tags and classes on most of them.  Each page scores its containers
-by the text in them and votes for the best one's path.  Spark counts the votes of
-each host.  The text is then taken from the paths that won, so a page whose own
-layout misleads (a short article beside long menus) follows its siblings.
+by the text in them and votes for the path of the best one.  Spark counts the votes
+for every path of a host, and the pages that have it.  A page whose own layout
+misleads (a short article beside long comments) follows its siblings: its text is
+taken from the path that most pages with that path voted for.
 """
 
 from __future__ import annotations
@@ -39,12 +40,15 @@ _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Elements, and words in a class, id or role, that mark what surrounds an article.
 _OUTSIDE_TAGS = frozenset("nav footer aside head".split())
 _OUTSIDE_WORDS = frozenset(
-    """ad ads advert adverts advertisement advertising banner sponsor sponsored promo promotion nav navbar navigation menu
+    """banner nav navbar navigation menu
     breadcrumb breadcrumbs footer sidebar widget widgets notice notices notification alert popup modal overlay newsletter subscribe subscription signup login search share
     sharing social related recommended recommendations complementary contentinfo toolbar pagination pager""".split()
 )
 #: The same for texts that can be longer than the article.
-_LONG_OUTSIDE_WORDS = frozenset("comment comments disqus respond replies cookie cookies consent gdpr".split())
+_LONG_OUTSIDE_WORDS = frozenset(
+    """comment comments disqus respond replies cookie cookies consent gdpr ad ads advert adverts advertisement advertising
+    sponsor sponsored promo promotion""".split()
+)
 #: Names of these tell how the page is laid out around the article, not what they are.
 _NEVER_OUTSIDE = frozenset("html body main article".split())
 #: Words that name the article's own container; a header within is the article's, not the page's.
@@ -53,8 +57,6 @@ _WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 #: A container's text counts so much less for the one around it.
 _FADE = 0.8
-#: Paths a host may have: one for each of its templates.
-_PATHS_PER_HOST = 8
 
 
 @dataclass
@@ -130,14 +132,19 @@ def _mark_outside(containers: list[_Container], sizes: list[int]) -> None:
     """Mark containers that their names put outside the article, with all in them.
 
     ``sizes`` has the text directly in each.  A form or "sidebar" that holds most of
-    the page's text is a frame around the article ("has-sidebar").  Reader comments
-    can be longer than the article, so they are one only if they hold everything.
+    the page's text is a frame around the article ("has-sidebar"), unless an
+    ``article`` element stands beside it.  Reader comments can be longer than the
+    article, so they are one only if they hold everything.
     """
     if not any(container.named_outside or container.named_long for container in containers):
         return
 
-    def held() -> list[int]:
-        sums = [0 if container.outside else size for container, size in zip(containers, sizes)]
+    inside = [False] * len(containers)
+    for i, container in enumerate(containers[1:], 1):
+        inside[i] = container.tag == "article" or inside[container.parent]
+
+    def held(within: list[bool] | None = None) -> list[int]:
+        sums = [0 if container.outside or (within and not within[i]) else sizes[i] for i, container in enumerate(containers)]
         for i in range(len(containers) - 1, 0, -1):
             sums[containers[i].parent] += sums[i]
         return sums
@@ -148,8 +155,9 @@ def _mark_outside(containers: list[_Container], sizes: list[int]) -> None:
 
     sums = held()
     mark([container.named_long and size < sums[0] for container, size in zip(containers, sums)])
-    sums = held()
-    mark([container.named_outside and 2 * size <= sums[0] for container, size in zip(containers, sums)])
+    sums, articles = held(), held(inside)
+    frames = [2 * sums[i] > sums[0] and (inside[i] or articles[i] == articles[0]) for i in range(len(containers))]
+    mark([container.named_outside and not frame for container, frame in zip(containers, frames)])
 
 
 def parse_page(source: str) -> Page:
@@ -225,33 +233,22 @@ def parse_page(source: str) -> Page:
     return page
 
 
-def _vote(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The blocks of each page, the path it votes for, and all paths its text can be taken from."""
+    choices = pa.list_(pa.struct([("path", pa.string()), ("blocks", pa.list_(pa.int32()))]))
     for batch in slices(batches, "html"):
-        paths = [parse_page(source).article()[0] for source in batch.column(1).to_pylist()]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(paths, pa.string())], ["host", "path"])
-
-
-def _main_text(page: Page, paths: list[str]) -> str:
-    """Text at the first of ``paths`` that holds all of the page's article, or most of its text if none is named so."""
-    own, named = page.article()
-    places = page.places()
-    least = set(places.get(own, ()))
-
-    def holds_it(path: str) -> bool:
-        blocks = places.get(path, ())
-        if named:
-            return least.issubset(blocks)
-        return 2 * sum(len(page.blocks[i][1]) for i in blocks) > sum(len(page.blocks[i][1]) for i in least)
-
-    chosen = next((path for path in paths if holds_it(path)), own)
-    return "\n".join(page.blocks[i][1] for i in places.get(chosen, ()))
-
-
-def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in slices(batches, "html"):
-        pages = zip(batch.column(1).to_pylist(), batch.column(2).to_pylist())
-        texts = [_main_text(parse_page(source), paths or []) for source, paths in pages]
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string())], ["row", "text"])
+        votes, blocks, paths = [], [], []
+        for source in batch.column(2).to_pylist():
+            page = parse_page(source)
+            own, named = page.article()
+            places = page.places()
+            # A text that is named as the article stays whole.
+            least = set(places.get(own, ())) if named else set()
+            votes.append(own)
+            blocks.append([text for _, text in page.blocks])
+            paths.append([{"path": path, "blocks": held} for path, held in places.items() if least.issubset(held)])
+        columns = [pa.array(votes, pa.string()), pa.array(blocks, pa.list_(pa.string())), pa.array(paths, choices)]
+        yield pa.RecordBatch.from_arrays([*batch.columns[:2], *columns], ["page", "row", "vote", "blocks", "choices"])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -265,16 +262,20 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """
     space = Workspace(pages.sparkSession, "main-text")
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), r"^\w+://([^/?#]*)", 1)).alias("host")
-    source = F.coalesce("html", F.lit("")).alias("html")
-    votes = pages.select(host, source).where("host <> ''").mapInArrow(_vote, "host string, path string")
-    votes = votes.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"))
-    place = F.row_number().over(Window.partitionBy("host").orderBy(F.desc("n"), "path"))
-    winners = votes.withColumn("place", place).where(F.col("place") <= _PATHS_PER_HOST)
-    paths = F.transform(F.array_sort(F.collect_list(F.struct("place", "path"))), lambda vote: vote["path"])
-    winners = space.save(winners.groupBy("host").agg(paths.alias("paths")))
-
     others = [name for name in pages.columns if name not in ("html", "text")]
-    rows = pages.select(F.struct(*others).alias("row"), source, host)
-    rows = rows.join(broadcast_if_bounded(winners), "host", "left").select("row", "html", "paths")
-    found = rows.mapInArrow(_extract, rows.select("row", F.col("html").alias("text")).schema)
-    return found.select("row.*", "text")
+    source = F.coalesce("html", F.lit("")).alias("html")
+    rows = pages.select(F.struct(F.monotonically_increasing_id().alias("id"), host).alias("page"), F.struct(*others).alias("row"), source)
+    parsed = {"vote": "string", "blocks": "array<string>", "choices": "array<struct<path: string, blocks: array<int>>>"}
+    schema = rows.drop("html").withColumns({name: F.lit(None).cast(kind) for name, kind in parsed.items()}).schema
+    # Saved, so that votes and texts come from one reading and the same page numbers.
+    read = space.save(rows.mapInArrow(_read, schema)).select("page.*", "row", "vote", "blocks", "choices")
+
+    paths = read.where("host <> ''").select("id", "host", "vote", F.explode("choices.path").alias("path"))
+    votes = paths.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("vote") == F.col("path")).alias("votes"))
+    winners = space.save(votes.where("2 * votes > n").select("host", "path", "votes"))
+    best = F.max(F.struct("votes", "path"))["path"].alias("best")
+    chosen = paths.join(broadcast_if_bounded(winners), ["host", "path"]).groupBy("id").agg(best)
+    path = F.coalesce("best", "vote")
+    blocks = F.get(F.filter("choices", lambda choice: choice["path"] == path), 0)["blocks"]
+    text = F.array_join(F.transform(blocks, lambda place: F.col("blocks")[place]), "\n")
+    return read.join(chosen, "id", "left").select("row.*", F.coalesce(text, F.lit("")).alias("text"))
