@@ -107,6 +107,25 @@ def test_only_later_copies_of_a_passage_go(spark):
     assert (found[2].n_removed, found[2].first_docs, found[3].n_removed, found[3].first_docs) == (60, [1], 0, [])
 
 
+def test_copies_without_sentence_marks_or_spaces_go(spark):
+    # Invented words without marks, and random Chinese characters.
+    def words(seed: int, n: int) -> str:
+        return " ".join(prose(seed, n)).replace(".", "")
+
+    def chinese(seed: int) -> str:
+        pick = random.Random(seed)
+        return "".join("".join(chr(pick.randrange(0x4E00, 0x9FA5)) for _ in range(12)) + "。" for _ in range(4))
+
+    rows = []
+    for i in range(100):
+        passage = words(i, 50)
+        rows += [(2 * i + j, f"{words(1000 + 2 * i + j, 30)} {passage} {words(2000 + 2 * i + j, 30)}") for j in range(2)]
+    rows += [(500, chinese(1) + chinese(2)), (501, chinese(3) + chinese(2) + chinese(4))]
+    found = {r.doc_id: r for r in remove_repeated_spans(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert all(found[2 * i].n_removed == 0 and 24 <= found[2 * i + 1].n_removed <= 50 for i in range(100))
+    assert (found[501].text, found[501].n_removed) == (chinese(3) + chinese(4), 52)
+
+
 def test_languages_of_held_out_texts(spark):
     # Two invented languages with syllables of their own.
     def text(i: int, syllables: str) -> str:
