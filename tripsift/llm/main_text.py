@@ -274,8 +274,10 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     votes = paths.groupBy("host", "path").agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("vote") == F.col("path")).alias("votes"))
     winners = space.save(votes.where("2 * votes > n").select("host", "path", "votes"))
     best = F.max(F.struct("votes", "path"))["path"].alias("best")
-    chosen = paths.join(broadcast_if_bounded(winners), ["host", "path"]).groupBy("id").agg(best)
+    chosen = paths.join(broadcast_if_bounded(winners), ["host", "path"]).groupBy("id", "vote").agg(best)
+    # Few pages differ from their siblings, so the texts need no shuffle.
+    chosen = space.save(chosen.where("best <> vote").select("id", "best"))
     path = F.coalesce("best", "vote")
     blocks = F.get(F.filter("choices", lambda choice: choice["path"] == path), 0)["blocks"]
     text = F.array_join(F.transform(blocks, lambda place: F.col("blocks")[place]), "\n")
-    return read.join(chosen, "id", "left").select("row.*", F.coalesce(text, F.lit("")).alias("text"))
+    return read.join(broadcast_if_bounded(chosen), "id", "left").select("row.*", F.coalesce(text, F.lit("")).alias("text"))
