@@ -1,6 +1,6 @@
-"""Bounded-memory estimates: distinct taxis, fare quantiles, heavy routes.
+"""Bounded-memory estimates: distinct taxis, fare and duration quantiles, heavy routes.
 
-All three keep a fixed-size summary per group and per task, merge summaries
+All of them keep a fixed-size summary per group and per task, merge summaries
 across tasks after the shuffle, and never gather a group's rows in one place.
 """
 
@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tripsift.functions.numeric import distance_bin
+from tripsift.functions.time import wall_clock_micros
 
 # Sketch size for distinct counts: 2^14 registers, relative standard error about
 # 0.8%.  Below a few thousand distinct values the sketch stores exact hashes, so
@@ -50,6 +51,21 @@ def approx_fare_quantiles_by_bin(located: DataFrame, accuracy: int = QUANTILE_AC
     )
 
 
+def approx_duration_quantiles_by_borough(pickup_labelled: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:
+    """Per pickup borough: exact trip count and approximate median and 90th-percentile minutes.
+
+    Only trips whose dropoff comes after the pickup count.  Each returned duration is
+    one of the borough's whose rank is within n / accuracy of the requested rank.
+    """
+    lasted = wall_clock_micros(F.col("tpep_dropoff_datetime")) - wall_clock_micros(F.col("tpep_pickup_datetime"))
+    rows = pickup_labelled.where(F.col("pickup_borough").isNotNull()).withColumn("_lasted", lasted).where(F.col("_lasted") > 0)
+    found = rows.groupBy(F.col("pickup_borough").alias("borough")).agg(
+        F.count(F.lit(1)).alias("number_of_trips"), F.percentile_approx("_lasted", [0.5, 0.9], accuracy).alias("_q")
+    )
+    minutes = [(F.col("_q")[i] / F.lit(60e6)).alias(name) for i, name in enumerate(("median_minutes", "p90_minutes"))]
+    return found.select("borough", "number_of_trips", *minutes)
+
+
 # Partial sketches are merged in so many tasks before the last one merges theirs.
 MERGE_TASKS = 64
 

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripsift.functions.cells import normalized_cell
-from tripsift.operators import approximate, modeling, quality, reports, selection
+from tripsift.operators import approximate, modeling, quality, reports, selection, shifts, zone_repair
 from tripsift.plans.inputs import load_inputs, new_run_folder, table_path
 from tripsift.plans.report_job import WRITTEN_REPORTS, run_reports
 from tripsift.plans.report_job import stage_filtered_trips as write_filtered
@@ -373,3 +373,39 @@ def tip_share_by_payment_type(spark: SparkSession, tables_dir: str) -> DataFrame
 def passenger_load_by_zone(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips, zero and unknown passenger counts and mean load per pickup zone."""
     return reports.passenger_load_by_zone(build_stages(load_inputs(spark, tables_dir)).pickup_labelled)
+
+
+def trip_duration_quantiles_by_borough(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Approximate median and 90th-percentile trip duration per pickup borough."""
+    return approximate.approx_duration_quantiles_by_borough(build_stages(load_inputs(spark, tables_dir)).pickup_labelled)
+
+
+# --- taxis over time ---------------------------------------------------------------
+
+
+def taxi_shifts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Working shifts of each taxi, which more than four idle hours end."""
+    return shifts.taxi_shifts(build_stages(load_inputs(spark, tables_dir)).selected)
+
+
+def next_pickup_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Empty runs from each dropoff zone to the next pickup zone within four hours."""
+    inputs = load_inputs(spark, tables_dir)
+    return shifts.next_pickup_flows(build_stages(inputs).selected, inputs.zones)
+
+
+def overlapping_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips that overlap others of the same taxi."""
+    return shifts.overlapping_trips(load_inputs(spark, tables_dir).trips)
+
+
+# --- repairs -----------------------------------------------------------------------
+
+
+def repair_zone_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the zone lookup with one row per cell and, apart, the rows set aside; read the lookup back."""
+    root = new_run_folder(spark, "repaired_zones")
+    lookup, aside = zone_repair.repair_zone_lookup(load_inputs(spark, tables_dir).zones_raw)
+    write_table(aside, f"{root}/set_aside")
+    write_table(lookup, f"{root}/zones")
+    return spark.read.schema(lookup.schema).parquet(f"{root}/zones")
