@@ -6,21 +6,23 @@ own uniquely named sub-folder, plus an append-only manifest naming them.  The
 current version is the manifest's latest entry.  An erasure writes the kept rows
 as a new version and commits it by appending one manifest row; a run that stops
 before that append leaves the current version untouched, and a rerun that finds
-nothing to remove writes no version.  Every erasure then empties the superseded
-versions, which still hold the erased rows, including any that an earlier,
-stopped run has left.
+nothing to remove writes no version.  Every erasure then empties all other
+versions, which may still hold erased rows.  It finds them by their folders and
+not by the manifest, so it also empties what a stopped run wrote but never
+committed.  One job at a time may change a table.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tripsift.operators.joins import broadcast_if_bounded
 from tripsift.operators.selection import exclude_forgotten
+from tripsift.sources.folders import exists, matching
 
 MANIFEST_SCHEMA = T.StructType(
     [
@@ -47,7 +49,8 @@ def _commit(spark: SparkSession, root: str, version: int, folder: str, removed:
     entry.coalesce(1).write.mode("append").parquet(_manifest_path(root))
 
 
-def _current(spark: SparkSession, root: str):
+def current_version(spark: SparkSession, root: str) -> Row:
+    """The manifest's latest entry for the table at ``root``."""
     latest = read_manifest(spark, root).orderBy(F.desc("version")).limit(1).collect()
     if not latest:
         raise FileNotFoundError(f"no committed version under {root}")
@@ -63,7 +66,7 @@ def create_versioned_table(spark: SparkSession, df: DataFrame, root: str) -> Non
 
 def read_versioned_table(spark: SparkSession, root: str) -> DataFrame:
     """The rows of the current version of the table at ``root``."""
-    return spark.read.parquet(_current(spark, root)["folder"])
+    return spark.read.parquet(current_version(spark, root)["folder"])
 
 
 def erase_forgotten_taxis(spark: SparkSession, root: str, forget_ids: DataFrame) -> int:
@@ -73,7 +76,7 @@ def erase_forgotten_taxis(spark: SparkSession, root: str, forget_ids: DataFrame)
     writes no new version, but finishes emptying old ones if a run stopped there.
     """
     _empty_superseded(spark, root)
-    current = _current(spark, root)
+    current = current_version(spark, root)
     table = spark.read.parquet(current["folder"])
     ids = broadcast_if_bounded(forget_ids.select("taxi_id").where(F.col("taxi_id").isNotNull()).distinct())
     removed = table.join(ids, "taxi_id", "left_semi").count()
@@ -87,13 +90,16 @@ def erase_forgotten_taxis(spark: SparkSession, root: str, forget_ids: DataFrame)
 
 
 def _empty_superseded(spark: SparkSession, root: str) -> None:
-    """Overwrite every superseded version of this table with a table of no rows."""
-    for row in superseded(spark, root).collect():
-        if not row["folder"].startswith(f"{root.rstrip('/')}/v-"):
-            raise ValueError(f"{row['folder']} is not a version of the table at {root}")
-        old = spark.read.parquet(row["folder"])
-        if not old.isEmpty():
-            spark.createDataFrame([], old.schema).write.mode("overwrite").parquet(row["folder"])
+    """Overwrite every version folder but the current one with a table of no rows."""
+    current = current_version(spark, root)["folder"]
+    schema = spark.read.parquet(current).schema
+    for folder in matching(spark, f"{root.rstrip('/')}/v-*"):
+        if folder.rsplit("/", 1)[-1] == current.rsplit("/", 1)[-1]:
+            continue
+        # Without this mark the write was cut short, and rows may lie in hidden files.
+        written = exists(spark, f"{folder}/_SUCCESS")
+        if not written or not spark.read.schema(schema).parquet(folder).isEmpty():
+            spark.createDataFrame([], schema).write.mode("overwrite").parquet(folder)
 
 
 def superseded(spark: SparkSession, root: str) -> DataFrame:

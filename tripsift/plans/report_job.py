@@ -44,7 +44,8 @@ class ReportRun:
     average_trips_by_hour: DataFrame
 
 
-def _report_frames(inputs: TripInputs, selected: DataFrame, k: int) -> dict[str, tuple[DataFrame, list[str] | None]]:
+def report_frames(inputs: TripInputs, selected: DataFrame, k: int) -> dict[str, tuple[DataFrame, list[str] | None]]:
+    """The six written reports over selected trips, each with the columns its file is sorted by."""
     stages = build_stages(inputs, selected=selected)
     routes = reports.route_counts(stages.both_labelled)
     return {
@@ -95,7 +96,7 @@ def run_reports(
     selected = selection.select_trips(inputs.trips, inputs.forget.ids, start, end).select(*REPORT_COLUMNS)
     selected = selected.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        frames = _report_frames(inputs, selected, k)
+        frames = report_frames(inputs, selected, k)
         for name in names:
             frame, order = frames[name]
             write_report_csv(frame, output_dirs[name], order_by=order)

@@ -32,7 +32,8 @@ def _read(name: str) -> str:
     return resources.files(__name__).joinpath(name).read_text(encoding="utf-8")
 
 
-def _compose(body: str) -> str:
+def compose(body: str) -> str:
+    """Complete SQL from the shared steps and the rest of one query."""
     # A body whose first line is "-- recursive" defines a recursive expression.
     keyword = "WITH RECURSIVE " if body.lstrip().startswith("-- recursive") else "WITH "
     return keyword + _read("_prelude.sql").strip() + "\n" + body.strip() + "\n"
@@ -46,7 +47,7 @@ def oracle_queries() -> dict[str, str]:
         for entry in folder.iterdir()
         if entry.name.endswith(".sql") and not entry.name.startswith("_")
     }
-    out = {name: _compose(body) for name, body in bodies.items()}
+    out = {name: compose(body) for name, body in bodies.items()}
     for alias, target in SAME_RESULT.items():
         out[alias] = out[target]
     return out
