@@ -13,7 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tripsift.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_rows
+from tripsift.operators.joins import DEFAULT_BROADCAST_ROWS, bounded_rows, broadcast_if_bounded
+from tripsift.operators.nearest import has_position, nearest_label
 from tripsift.sources.readers import zones_lookup
 
 ENDS = ("pickup", "dropoff")
@@ -106,3 +107,27 @@ def cell_match_counts(zones: DataFrame, end: str) -> DataFrame:
         .groupBy(F.col("h3_index").alias(f"_{end}_cell"))
         .agg(F.count(F.lit(1)).alias(f"_{end}_matches"))
     )
+
+
+def locate_unmatched_ends(trips: DataFrame, zones: DataFrame, within: float = 250.0) -> DataFrame:
+    """Every trip end whose cell has no label, with the label of the nearest labelled end.
+
+    One row per such end: the trip's columns, ``end`` ('pickup' or 'dropoff'), and
+    the ``zone``, ``borough`` and ``distance_m`` of the nearest end of any trip that
+    has a label and a position.  They are NULL if the end has no position itself or
+    none is within so many metres.
+    """
+    labels = zones_lookup(zones).where(F.col("zone").isNotNull() & F.col("borough").isNotNull())
+    labels = broadcast_if_bounded(labels.select(F.col("h3_index").alias("_cell"), "zone", "borough").distinct())
+    unmatched, labelled = [], []
+    for end in ENDS:
+        lat, lon = F.col(f"{end}_latitude"), F.col(f"{end}_longitude")
+        of_cell = F.col(f"{end}_h3_index") == F.col("_cell")
+        # Positions that no device could mean become NULL, and meet nothing.
+        placed = {"lat": F.when(has_position(lat, lon), lat), "lon": F.when(has_position(lat, lon), lon)}
+        unmatched.append(trips.join(labels, of_cell, "left_anti").withColumns({"end": F.lit(end), **placed}))
+        ends = trips.select(f"{end}_h3_index", *(place.alias(name) for name, place in placed.items()))
+        labelled.append(ends.where(F.col("lat").isNotNull()).join(labels, of_cell).select("lat", "lon", "zone", "borough"))
+    rows = unmatched[0].unionByName(unmatched[1])
+    found = nearest_label(rows.select("lat", "lon").where(F.col("lat").isNotNull()), labelled[0].unionByName(labelled[1]), within)
+    return rows.join(found, ["lat", "lon"], "left").select(*trips.columns, "end", "zone", "borough", "distance_m")

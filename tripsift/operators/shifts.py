@@ -35,7 +35,8 @@ def _minutes(micros: Column) -> Column:
 def shift_trips(selected: DataFrame) -> DataFrame:
     """The trips that shifts are made of: a known taxi, and a dropoff not before the pickup."""
     known = selected.where(F.col("taxi_id").isNotNull() & (F.col(DROPOFF) >= F.col(PICKUP)))
-    return known.select("taxi_id", F.col(PICKUP).alias("start"), F.col(DROPOFF).alias("end"), scaled_units(F.col("total_amount")).alias("cents"))
+    cents = scaled_units(F.col("total_amount")).alias("cents")
+    return known.select("taxi_id", F.col(PICKUP).alias("start"), F.col(DROPOFF).alias("end"), F.lit(1).cast("long").alias("trips"), cents)
 
 
 def taxi_shifts(selected: DataFrame, gap: dt.timedelta = DEFAULT_GAP) -> DataFrame:
@@ -45,38 +46,48 @@ def taxi_shifts(selected: DataFrame, gap: dt.timedelta = DEFAULT_GAP) -> DataFra
     overlap; time that several share counts once.  ``total_amount`` is the exact
     sum, NULL if no trip has an amount.
     """
-    return finish_shifts(shift_parts(shift_trips(selected), gap))
+    return finish_shifts(join_shifts(shift_trips(selected), gap))
 
 
-def shift_parts(trips: DataFrame, gap: dt.timedelta = DEFAULT_GAP) -> DataFrame:
-    """Shifts of :func:`shift_trips` rows, with takings in cents and busy time in microseconds."""
-    timed = trips.withColumn("day", F.to_date("start"))
+def join_shifts(stretches: DataFrame, gap: dt.timedelta = DEFAULT_GAP) -> DataFrame:
+    """Shifts made of busy stretches: rows of :func:`shift_trips`, of :func:`stretches_of`, or both.
+
+    Takings are in ``cents`` and busy time in microseconds.  ``stretches`` lists when
+    the taxi was busy, without overlaps.
+    """
+    timed = stretches.withColumn("day", F.to_date("start"))
     reached = before(timed, "taxi_id", "day", ["start", "end"], {"reach": (F.max, "end")})
-    idle_before = F.col("reach").isNull() | (F.col("start") > F.col("reach") + F.lit(gap))
-    # A trip adds the time after the latest dropoff so far.
-    added = wall_clock_micros(F.col("end")) - wall_clock_micros(F.greatest("start", "reach"))
-    marked = reached.select(
-        "taxi_id", "day", "start", "end", "cents", F.when(idle_before, F.col("start")).alias("opens"), F.greatest(added, F.lit(0)).alias("busy")
-    )
+    first = F.col("reach").isNull()
+    # A stretch adds the time after the latest end so far.
+    start = F.greatest("start", "reach")
+    added = F.when(first | (F.col("end") > F.col("reach")), F.struct(start.alias("start"), "end"))
+    marked = reached.withColumn("opens", F.when(first | (F.col("start") > F.col("reach") + F.lit(gap)), F.col("start")))
+    marked = marked.withColumn("added", added).withColumn("busy", wall_clock_micros(F.col("added.end")) - wall_clock_micros(F.col("added.start")))
     sofar = Window.partitionBy("taxi_id", "day").orderBy("start")
-    # A day's trips before its first new shift go on with the shift of an earlier day.
-    pieces = marked.withColumn("shift_start", F.max("opens").over(sofar)).groupBy("taxi_id", "day", "shift_start").agg(
-        F.max("end").alias("end"), F.count(F.lit(1)).alias("trips"), F.sum("cents").alias("cents"), F.sum("busy").alias("busy")
-    )
+    # What comes before a day's first new shift belongs to the shift of an earlier day.
+    pieces = marked.withColumn("shift_start", F.max("opens").over(sofar)).groupBy("taxi_id", "day", "shift_start")
+    sums = [F.sum(name).alias(name) for name in ("trips", "cents", "busy")]
+    pieces = pieces.agg(F.max("end").alias("end"), *sums, F.collect_list("added").alias("stretches"))
     by_day = Window.partitionBy("taxi_id").orderBy("day", F.col("shift_start").asc_nulls_first())
     whole = pieces.withColumn("shift_start", F.max("shift_start").over(by_day)).groupBy("taxi_id", "shift_start")
-    return whole.agg(
-        F.max("end").alias("shift_end"), F.sum("trips").alias("number_of_trips"), F.sum("cents").alias("cents"), F.sum("busy").alias("busy")
-    )
+    return whole.agg(F.max("end").alias("shift_end"), *sums, F.flatten(F.collect_list("stretches")).alias("stretches"))
+
+
+def stretches_of(shifts: DataFrame) -> DataFrame:
+    """Shifts taken apart again, so that :func:`join_shifts` can join them with more trips."""
+    listed = shifts.select("taxi_id", "trips", "cents", F.posexplode(F.array_sort("stretches")).alias("place", "part"))
+    # The first stretch speaks for all trips of its shift.
+    weights = [F.when(F.col("place") == 0, F.col(name)).otherwise(F.lit(other).cast("long")).alias(name) for name, other in (("trips", 0), ("cents", None))]
+    return listed.select("taxi_id", "part.start", "part.end", *weights)
 
 
-def finish_shifts(parts: DataFrame) -> DataFrame:
-    """Shifts with takings in dollars and busy time in minutes."""
-    return parts.select(
+def finish_shifts(joined: DataFrame) -> DataFrame:
+    """Rows of :func:`join_shifts` with takings in dollars and busy time in minutes."""
+    return joined.select(
         "taxi_id",
         "shift_start",
         "shift_end",
-        "number_of_trips",
+        F.col("trips").alias("number_of_trips"),
         (F.col("cents").cast("double") / F.lit(100.0)).alias("total_amount"),
         _minutes(F.col("busy")).alias("busy_minutes"),
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripsift.functions.cells import normalized_cell
-from tripsift.operators import approximate, modeling, quality, reports, selection, shifts, zone_repair
+from tripsift.operators import approximate, labelling, modeling, quality, reports, selection, shifts, zone_repair
 from tripsift.plans.inputs import load_inputs, new_run_folder, table_path
 from tripsift.plans.report_job import WRITTEN_REPORTS, run_reports
 from tripsift.plans.report_job import stage_filtered_trips as write_filtered
@@ -409,3 +409,9 @@ def repair_zone_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
     write_table(aside, f"{root}/set_aside")
     write_table(lookup, f"{root}/zones")
     return spark.read.schema(lookup.schema).parquet(f"{root}/zones")
+
+
+def locate_unmatched_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip ends without a label, with that of the nearest labelled end within 250 m."""
+    inputs = load_inputs(spark, tables_dir)
+    return labelling.locate_unmatched_ends(build_stages(inputs).selected, inputs.zones)

@@ -25,6 +25,7 @@ SAME_RESULT = {
     "stream_pickups_by_borough": "pickups_by_borough",
     "stream_dropoff_stats_by_zone": "dropoff_stats_by_zone",
     "stream_dedup_trips": "dedup_trips",
+    "stream_taxi_shifts": "taxi_shifts",
 }
 
 
