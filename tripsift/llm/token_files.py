@@ -45,6 +45,7 @@ class WordTokenizer:
 
     SLOTS = 1 << 21
     MOST_IDS = 1 << 23
+    CALL_BYTES = 1 << 17
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
@@ -63,6 +64,12 @@ class WordTokenizer:
 
     def _tokenize(self, words: Words, picked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of the ``picked`` words, and how many each has."""
+        # The tokenizer keeps about a hundred bytes for each byte of a call until it ends.
+        calls = np.cumsum(words.ends[picked] - words.starts[picked]) // self.CALL_BYTES
+        parts = [self._call(words, part) for part in np.split(picked, np.flatnonzero(np.diff(calls)) + 1)]
+        return np.concatenate([ids for ids, _ in parts]), np.concatenate([counts for _, counts in parts])
+
+    def _call(self, words: Words, picked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         starts, ends = words.starts[picked], words.ends[picked]
         if len(self.mark) == 1:
             encoded = self.tokenizer.encode_batch_fast([_with_marks(words.data, starts, ends)], add_special_tokens=False)
@@ -157,7 +164,6 @@ def to_token_rows(docs: DataFrame, tokenizer: str | None = None, end_id: int = 2
             values = [part, place, int(doc_ids[0]), len(doc_ids), len(ids), pack(doc_ids, sizes, ids)]
             return pa.RecordBatch.from_pylist([dict(zip(names, values))], schema)
 
-        # The tokenizer keeps much about each new word until a call ends.
         for batch in slices(batches, "text", max_bytes=1 << 20):
             part = batch.column(0)[0].as_py()
             ids, sizes = encoder.encode(batch.column(2))
