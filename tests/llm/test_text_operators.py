@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 import string
@@ -147,14 +148,14 @@ def test_languages_of_held_out_texts(spark):
 def test_budget_is_met_exactly():
     import numpy as np
 
-    lengths, counts = np.array([3, 5, 70_000, 90_001]), np.array([4, 5, 3, 2])
-    for budget in (0, 3, 8, 70_011, 300_000, 390_000):
-        picked = fit_budget(lengths, counts, budget)
-        assert (picked >= 0).all() and (picked <= counts).all()
-        best = min(
-            abs(budget - (3 * a + 5 * b + 70_000 * c + 90_001 * d)) for a in range(5) for b in range(6) for c in range(4) for d in range(3)
-        )
-        assert abs(budget - int(lengths @ picked)) <= best + 37
+    # Long documents, of which other numbers than each length's share may fit best.
+    for lengths in ([3, 5, 70_000, 90_001], [50_000, 70_000], [1000, 52_000, 77_000], [50_001, 60_000, 65_537]):
+        lengths, counts = np.array(lengths), np.array([4, 5, 3, 6][: len(lengths)])
+        sums = {int(np.dot(lengths, picked)) for picked in itertools.product(*(range(n + 1) for n in counts))}
+        for budget in (0, 3, 8, 70_011, 120_000, 165_000, 300_000, 390_000, int(lengths @ counts)):
+            picked = fit_budget(lengths, counts, budget)
+            assert (picked >= 0).all() and (picked <= counts).all()
+            assert abs(budget - int(lengths @ picked)) == min(abs(budget - total) for total in sums)
 
 
 def test_mix_meets_targets_and_repeats(spark):

@@ -13,8 +13,9 @@ from tripsift.llm.numbering import number_rows
 from tripsift.llm.storage import Workspace
 from tripsift.operators.joins import broadcast_if_bounded
 
-#: Words that the exact search fills; whatever exceeds them is filled with the longest documents first.
-SEARCHED_WORDS = 1 << 14
+#: Words that one exact search fills, and documents of each length that it may take back from their share.
+#: The next search is wider; it follows only if no choice so far comes as close to the budget as any could.
+_SEARCHES = ((1 << 14, 0), (1 << 17, 4), (1 << 20, 32), (1 << 23, 1 << 23))
 #: Leading bits of a document's chance that deal documents of one source and size into parts for numbering.
 _PART_BITS = 6
 
@@ -52,48 +53,70 @@ def source_targets(sizes: DataFrame, weights: Sequence[int], most_copies: int) -
     return levels.select("source", "source_size", target.alias("target"))
 
 
-def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
-    """How many documents of each length to take so that their words add up to ``budget``.
+def _search(lengths: np.ndarray, counts: np.ndarray, picked: np.ndarray, budget: int, words: int) -> np.ndarray:
+    """``picked`` with more documents, so that their words come as close to ``budget`` as possible.
 
-    Every length first gives its share.  What remains is a bounded knapsack over
-    the documents left, solved exactly once it is small.  If no choice meets the
-    budget, one more document may go over it when that comes closer.
+    The longest documents fill all but the last ``words`` words; a bounded knapsack
+    over the documents left finds the best choice for those.
     """
-    total = int(np.dot(lengths.astype(object), counts.astype(object)))
-    picked = np.array([int(n) * budget // total if total else 0 for n in counts], dtype=np.int64)
+    picked = picked.copy()
     left = budget - int(np.dot(lengths, picked))
     for i in np.argsort(-lengths):
-        if left <= SEARCHED_WORDS:
+        if left <= words:
             break
         length = int(lengths[i])
-        more = min(int(counts[i] - picked[i]), left // length, -(-(left - SEARCHED_WORDS) // length))
+        more = min(int(counts[i] - picked[i]), left // length, -(-(left - words) // length))
         picked[i] += more
         left -= more * length
-
-    # Bit s of ``sums`` tells whether some choice so far has s words.
-    sums, steps, mask = 1, [], (1 << left + 1) - 1
-    for i in np.argsort(lengths) if left <= SEARCHED_WORDS else ():
-        spare, times = int(counts[i] - picked[i]), 1
-        while spare > 0 and lengths[i] * times <= left and not sums >> left & 1:
-            times = min(times, spare)
+    if left > words:
+        return picked
+
+    # Bit s of ``sums`` tells whether some choice so far has s words.  The best may go over by less than one document.
+    spare = counts - picked
+    most = left + int(lengths[spare > 0].max(initial=0))
+    sums, steps, mask = 1, [], (1 << most + 1) - 1
+    for i in np.argsort(lengths):
+        more, times = int(spare[i]), 1
+        while more > 0 and lengths[i] * times <= most and not sums >> left & 1:
+            times = min(times, more)
             steps.append((i, times, sums))
             sums |= sums << int(lengths[i]) * times & mask
-            spare, times = spare - times, times * 2
-    best = sums.bit_length() - 1
-    left -= best
+            more, times = more - times, times * 2
+    best = (sums & (2 << left) - 1).bit_length() - 1
+    over = sums >> left + 1
+    if over and (over & -over).bit_length() < left - best:
+        best = left + (over & -over).bit_length()
     for i, times, before in reversed(steps):
         if not before >> best & 1:
             picked[i] += times
             best -= int(lengths[i]) * times
-
-    spare = np.flatnonzero(counts > picked)
-    if left and len(spare):
-        nearest = spare[np.argmin(np.abs(lengths[spare] - left))]
-        if abs(int(lengths[nearest]) - left) < left:
-            picked[nearest] += 1
     return picked
 
 
+def fit_budget(lengths: np.ndarray, counts: np.ndarray, budget: int) -> np.ndarray:
+    """How many documents of each length to take so that their words come closest to ``budget``.
+
+    Every length first gives its share, and a bounded knapsack fills the rest.  If
+    that misses the budget, the search is widened, in the end to all documents of
+    sources with up to 8 million words (counted in the lengths' common divisor).
+    """
+    total = int(np.dot(lengths.astype(object), counts.astype(object)))
+    if not total:
+        return np.zeros(len(lengths), dtype=np.int64)
+    unit = int(np.gcd.reduce(lengths))
+    lengths, goal = lengths // unit, budget // unit + (2 * (budget % unit) > unit)
+    share = np.array([int(n) * budget // total for n in counts], dtype=np.int64)
+    best, missed = share, None
+    for words, returned in _SEARCHES:
+        picked = _search(lengths, counts, np.maximum(np.minimum(share, counts) - returned, 0), goal, words)
+        miss = abs(goal - int(np.dot(lengths, picked)))
+        if missed is None or miss < missed:
+            best, missed = picked, miss
+        if not missed:
+            break
+    return best
+
+
 def _fit_source(lengths: pd.DataFrame) -> pd.DataFrame:
     picked = fit_budget(lengths["size"].to_numpy(), lengths["n_docs"].to_numpy(), int(lengths["budget"].iloc[0]))
     return lengths[["source_key", "size", "n_docs"]].assign(picked=picked)
