@@ -79,6 +79,27 @@ def test_frames_around_the_page_are_not_outside_the_article(frame):
     assert main_text(frame.format(page.format("Reader says. " * 50))) == "The article itself."
 
 
+def test_damaged_and_long_tags():
+    # Invented pages: one cut off inside a tag, one with a very long attribute, and stray or missing quotes.
+    attributes = " ".join(f"data-{i}=\"x'{i}\"" for i in range(20_000))
+    assert main_text(f"<article><p>Text.</p><p {attributes}") == "Text."
+    assert main_text(f'<article><p>Text.</p><p {attributes} title="open') == "Text."
+    assert main_text(f'<article><p title="{"a > b " * 10_000}">Text.</p></article>') == "Text."
+    assert main_text("<article><p title=it's>One</p><p title = 'a>b' hidden>isn't</p></article>") == "One\nisn't"
+    assert main_text('<article><p title="open>One</p><p>Two</p></article>') == "One\nTwo"
+
+
+def test_sections_of_an_article_stay():
+    # An invented paper whose sections have names that elsewhere mark surroundings.
+    section = '<section class="related-work"><h2>Related work</h2><p>Others did this.</p></section>'
+    alert = '<div class="alert">Handle with care.</div>'
+    links = '<div class="related"><a href="/1">Read this next</a> <a href="/2">And this</a></div>'
+    text = "<p>We do that.</p><p>So <math><mi>x</mi><mo>=</mo><mn>1</mn></math>.</p>"
+    kept = "We do that.\nSo x=1."
+    assert main_text(f"<body><article>{text}{section}{alert}{links}</article></body>") == f"{kept}\nRelated work\nOthers did this.\nHandle with care."
+    assert main_text(f"<body>{section}{alert}<article>{text}</article>{links}</body>") == kept
+
+
 def test_long_surroundings_beside_a_short_article_are_outside():
     for name in ("ad", "widget"):
         assert main_text(f'<body><div class="{name}">{"Something else. " * 20}</div><article><p>Short.</p></article></body>') == "Short."

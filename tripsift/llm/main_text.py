@@ -24,11 +24,14 @@ from tripsift.llm.words import slices
 from tripsift.operators.joins import broadcast_if_bounded
 
 #: Elements without readable text; they go with everything in them.
-_SILENT = "script|style|template|noscript|textarea|select|option|button|iframe|object|svg|math|canvas|audio|video|title"
+_SILENT = "script|style|template|noscript|textarea|select|option|button|iframe|object|svg|canvas|audio|video|title"
+#: A tag's attributes up to its end or, if the page is cut off, that of the page.  A value in quotes may hold ">".
+#: Nothing is read twice, so a damaged tag takes no longer than a whole one.
+_ATTRIBUTES = r"""((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+)(?:>|\Z)"""
 _TOKEN = re.compile(
     rf"""<!--.*?(?:-->|\Z)
     |<({_SILENT})\b[^>]*>(?:.*?</\1\s*>|.*\Z)
-    |<(/?)([a-zA-Z][^\s/>]*+)((?:[^<>"']++|"[^"]{{0,4096}}+"|'[^']{{0,4096}}+'|["'<])*?)>
+    |<(/?)([a-zA-Z][^\s/>]*+){_ATTRIBUTES}
     |<[!?][^>]*>""",
     re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
@@ -44,6 +47,8 @@ _OUTSIDE_WORDS = frozenset(
     breadcrumb breadcrumbs footer sidebar widget widgets notice notices notification alert popup modal overlay newsletter subscribe subscription signup login search share
     sharing social related recommended recommendations complementary contentinfo toolbar pagination pager""".split()
 )
+#: An article may have sections of its own with these names; there, only lists of links are not its text.
+_SECTION_WORDS = frozenset("alert notice notices related recommended recommendations".split())
 #: The same for texts that can be longer than the article.
 _LONG_OUTSIDE_WORDS = frozenset(
     """comment comments disqus respond replies cookie cookies consent gdpr ad ads advert adverts advertisement advertising
@@ -71,6 +76,8 @@ class _Container:
     #: Its name or tag says that it is outside, which the rest of the page may refute.
     named_outside: bool
     named_long: bool
+    #: It lies in an article and has a name that a section of it may have.
+    section: bool
     #: Only headings count in the header of an article.
     header: bool
     score: float = 0.0
@@ -80,7 +87,7 @@ class _Container:
 class Page:
     """Containers of a page, each after the one around it, and its blocks of text in order."""
 
-    containers: list[_Container] = field(default_factory=lambda: [_Container("", -1, "", False, False, False, False, False, False)])
+    containers: list[_Container] = field(default_factory=lambda: [_Container("", -1, "", False, False, False, False, False, False, False)])
     blocks: list[tuple[int, str]] = field(default_factory=list)
 
     def places(self) -> dict[str, list[int]]:
@@ -128,12 +135,13 @@ def _named(tag: str, attributes: str) -> tuple[str, set[str]]:
     return ".".join([tag, *names]), words
 
 
-def _mark_outside(containers: list[_Container], sizes: list[int]) -> None:
+def _mark_outside(containers: list[_Container], sizes: list[int], links: list[int]) -> None:
     """Mark containers that their names put outside the article, with all in them.
 
-    ``sizes`` has the text directly in each.  A form or "sidebar" that holds most of
+    ``sizes`` has the text directly in each, without links, and ``links`` the rest.  A form or "sidebar" that holds most of
     the page's text is a frame around the article ("has-sidebar"), unless an
-    ``article`` element stands beside it.  Reader comments can be longer than the
+    ``article`` element stands beside it.  A section of the article with such a name
+    ("related-work") stays, too, unless it is mostly links.  Reader comments can be longer than the
     article, so they are one only if they hold everything.
     """
     if not any(container.named_outside or container.named_long for container in containers):
@@ -143,8 +151,8 @@ def _mark_outside(containers: list[_Container], sizes: list[int]) -> None:
     for i, container in enumerate(containers[1:], 1):
         inside[i] = container.tag == "article" or inside[container.parent]
 
-    def held(within: list[bool] | None = None) -> list[int]:
-        sums = [0 if container.outside or (within and not within[i]) else sizes[i] for i, container in enumerate(containers)]
+    def held(within: list[bool] | None = None, texts: list[int] = sizes) -> list[int]:
+        sums = [0 if container.outside or (within and not within[i]) else texts[i] for i, container in enumerate(containers)]
         for i in range(len(containers) - 1, 0, -1):
             sums[containers[i].parent] += sums[i]
         return sums
@@ -155,9 +163,10 @@ def _mark_outside(containers: list[_Container], sizes: list[int]) -> None:
 
     sums = held()
     mark([container.named_long and size < sums[0] for container, size in zip(containers, sums)])
-    sums, articles = held(), held(inside)
+    sums, articles, linked = held(), held(inside), held(texts=links)
     frames = [2 * sums[i] > sums[0] and (inside[i] or articles[i] == articles[0]) for i in range(len(containers))]
-    mark([container.named_outside and not frame for container, frame in zip(containers, frames)])
+    sections = [container.section and sums[i] > linked[i] for i, container in enumerate(containers)]
+    mark([x.named_outside and not frame and not section for x, frame, section in zip(containers, frames, sections)])
 
 
 def parse_page(source: str) -> Page:
@@ -166,6 +175,7 @@ def parse_page(source: str) -> Page:
     containers, current = page.containers, 0
     parts: list[str] = []
     found: list[tuple[int, str, int]] = []
+    links: dict[int, int] = {}
     linked = in_link = 0
     heading = False
 
@@ -177,6 +187,7 @@ def parse_page(source: str) -> Page:
         container = containers[current]
         if text and not container.outside and (heading or not container.header):
             found.append((current, text, max(0, len(text) - link_text) if not heading else 0))
+            links[current] = links.get(current, 0) + min(link_text, len(text))
 
     place = 0
     for token in _TOKEN.finditer(source):
@@ -209,8 +220,10 @@ def parse_page(source: str) -> Page:
                 named = tag not in _NEVER_OUTSIDE
                 by_name = named and (tag == "form" or not words.isdisjoint(_OUTSIDE_WORDS))
                 by_long_name = named and not words.isdisjoint(_LONG_OUTSIDE_WORDS)
+                section = around.article and tag != "form" and words & _OUTSIDE_WORDS <= _SECTION_WORDS
                 path = f"{around.path}/{step}"
-                containers.append(_Container(path, current, tag, outside, article or around.article, article, by_name, by_long_name, header))
+                about = _Container(path, current, tag, outside, article or around.article, article, by_name, by_long_name, section, header)
+                containers.append(about)
                 current = len(containers) - 1
             else:
                 match = current
@@ -223,7 +236,7 @@ def parse_page(source: str) -> Page:
     sizes = [0] * len(containers)
     for i, _, size in found:
         sizes[i] += size + 1  # pages of mere links have a size, too
-    _mark_outside(containers, sizes)
+    _mark_outside(containers, sizes, [links.get(i, 0) for i in range(len(containers))])
     for i, text, size in found:
         if not containers[i].outside:
             page.blocks.append((i, text))
