@@ -105,7 +105,8 @@ def with_proofs(rows: DataFrame, group: str, order: list[str], leaf: str, fanout
         F.col(leaf).alias("digest"),
         F.struct(*(name for name in rows.columns if name not in ("subroot", "root", "path"))).alias("row"),
     )
-    numbered = number_in_order(space, keyed, ["group", *places, "digest"])
+    # Saved, so that finding ranges for sorting does not digest the rows once more.
+    numbered = number_in_order(space, space.save(keyed), ["group", *places, "digest"])
     groups = space.save(numbered.groupBy("group").agg(F.min("row_number").alias("first"), F.count(F.lit(1)).alias("n")))
     groups = space.save(number_in_order(space, groups, ["group"]).withColumnRenamed("row_number", "tree"))
     count, largest = groups.agg(F.count(F.lit(1)), F.coalesce(F.max("n"), F.lit(0))).first()
