@@ -18,6 +18,7 @@ from tripsift.functions.time import wall_clock_micros
 from tripsift.operators.joins import broadcast_if_bounded
 from tripsift.operators.quality import dedup_trips
 from tripsift.operators.running import before
+from tripsift.schemas import TRIP_COLUMNS
 from tripsift.sources.readers import zones_lookup
 
 PICKUP, DROPOFF = "tpep_pickup_datetime", "tpep_dropoff_datetime"
@@ -49,27 +50,27 @@ def taxi_shifts(selected: DataFrame, gap: dt.timedelta = DEFAULT_GAP) -> DataFra
     return finish_shifts(join_shifts(shift_trips(selected), gap))
 
 
-def join_shifts(stretches: DataFrame, gap: dt.timedelta = DEFAULT_GAP) -> DataFrame:
+def join_shifts(stretches: DataFrame, gap: dt.timedelta = DEFAULT_GAP, key: str = "taxi_id") -> DataFrame:
     """Shifts made of busy stretches: rows of :func:`shift_trips`, of :func:`stretches_of`, or both.
 
     Takings are in ``cents`` and busy time in microseconds.  ``stretches`` lists when
-    the taxi was busy, without overlaps.
+    the taxi was busy, without overlaps.  Another ``key`` joins what it has in common.
     """
     timed = stretches.withColumn("day", F.to_date("start"))
-    reached = before(timed, "taxi_id", "day", ["start", "end"], {"reach": (F.max, "end")})
+    reached = before(timed, key, "day", ["start", "end"], {"reach": (F.max, "end")})
     first = F.col("reach").isNull()
     # A stretch adds the time after the latest end so far.
     start = F.greatest("start", "reach")
     added = F.when(first | (F.col("end") > F.col("reach")), F.struct(start.alias("start"), "end"))
     marked = reached.withColumn("opens", F.when(first | (F.col("start") > F.col("reach") + F.lit(gap)), F.col("start")))
     marked = marked.withColumn("added", added).withColumn("busy", wall_clock_micros(F.col("added.end")) - wall_clock_micros(F.col("added.start")))
-    sofar = Window.partitionBy("taxi_id", "day").orderBy("start")
+    sofar = Window.partitionBy(key, "day").orderBy("start")
     # What comes before a day's first new shift belongs to the shift of an earlier day.
-    pieces = marked.withColumn("shift_start", F.max("opens").over(sofar)).groupBy("taxi_id", "day", "shift_start")
+    pieces = marked.withColumn("shift_start", F.max("opens").over(sofar)).groupBy(key, "day", "shift_start")
     sums = [F.sum(name).alias(name) for name in ("trips", "cents", "busy")]
     pieces = pieces.agg(F.max("end").alias("end"), *sums, F.collect_list("added").alias("stretches"))
-    by_day = Window.partitionBy("taxi_id").orderBy("day", F.col("shift_start").asc_nulls_first())
-    whole = pieces.withColumn("shift_start", F.max("shift_start").over(by_day)).groupBy("taxi_id", "shift_start")
+    by_day = Window.partitionBy(key).orderBy("day", F.col("shift_start").asc_nulls_first())
+    whole = pieces.withColumn("shift_start", F.max("shift_start").over(by_day)).groupBy(key, "shift_start")
     return whole.agg(F.max("end").alias("shift_end"), *sums, F.flatten(F.collect_list("stretches")).alias("stretches"))
 
 
@@ -160,3 +161,20 @@ def overlapping_trips(trips: DataFrame) -> DataFrame:
     timed = trips.where(F.col("taxi_id").isNotNull() & (F.col(DROPOFF) > F.col(PICKUP)))
     suspects = dedup_trips(timed.join(_overlaps(timed), times, "left_semi").select(*trips.columns)).checkpoint()
     return suspects.join(_overlaps(suspects), times).select(*trips.columns, "overlaps")
+
+
+def shared_ride_potential(located: DataFrame, apart: dt.timedelta = dt.timedelta(minutes=5)) -> DataFrame:
+    """For each route, its trips and the most pairs of them that could have shared a ride.
+
+    Two trips of a route can share if their pickups are at most ``apart``, and each
+    shares with one other at most.  In a series of trips where each can share with
+    the next, every second one finds a partner, so the lengths of the series tell the
+    number of pairs.  Repeated deliveries count once.
+    """
+    route = ["pickup_zone", "dropoff_zone"]
+    trips = located.dropDuplicates([*TRIP_COLUMNS, *route])
+    pickups = trips.groupBy(F.struct(*route).alias("route"), F.col(PICKUP).alias("start")).agg(F.count(F.lit(1)).alias("trips"))
+    pickups = pickups.select("route", "start", F.col("start").alias("end"), "trips", F.lit(None).cast("long").alias("cents"))
+    series = join_shifts(pickups, apart, "route").select("route.*", "trips")
+    pairs = F.sum(F.expr("trips div 2")).alias("shared_rides")
+    return series.groupBy(*route).agg(F.sum("trips").alias("number_of_trips"), pairs)

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tripsift.functions.cells import normalized_cell
-from tripsift.operators import approximate, labelling, modeling, quality, reports, selection, shifts, zone_repair
+from tripsift.operators import approximate, hot_spots, labelling, modeling, publication, quality, reports, selection, shifts, zone_repair
 from tripsift.plans.inputs import load_inputs, new_run_folder, table_path
 from tripsift.plans.report_job import WRITTEN_REPORTS, run_reports
 from tripsift.plans.report_job import stage_filtered_trips as write_filtered
@@ -415,3 +415,25 @@ def locate_unmatched_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trip ends without a label, with that of the nearest labelled end within 250 m."""
     inputs = load_inputs(spark, tables_dir)
     return labelling.locate_unmatched_ends(build_stages(inputs).selected, inputs.zones)
+
+
+# --- for publication and planning ----------------------------------------------------
+
+
+def publish_route_statistics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write route statistics that cover at least five taxis each, and how many rows are withheld."""
+    root = new_run_folder(spark, "published_routes")
+    published, withheld = publication.publish_route_statistics(build_stages(load_inputs(spark, tables_dir)).located)
+    write_table(published, f"{root}/statistics")
+    write_table(withheld, f"{root}/withheld")
+    return spark.read.schema(published.schema).parquet(f"{root}/statistics")
+
+
+def pickup_hot_spots(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 most significant clusters of pickups in space and time."""
+    return hot_spots.pickup_hot_spots(build_stages(load_inputs(spark, tables_dir)).selected)
+
+
+def shared_ride_potential(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many rides on each route two parties leaving within five minutes could have shared."""
+    return shifts.shared_ride_potential(build_stages(load_inputs(spark, tables_dir)).located)
