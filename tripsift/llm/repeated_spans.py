@@ -201,15 +201,17 @@ def remove_repeated_spans(docs: DataFrame, spans: Spans = Spans()) -> DataFrame:
     narrow = docs.select(F.col("doc_id").cast("long"), "text").where("doc_id is not null")
     runs = space.save(narrow.mapInArrow(_hasher(spans), "doc_id long, hash long, first int, last int"))
     place = F.struct("doc_id", "first")
-    repeated = runs.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("origin")).where("n > 1")
-    removed = runs.join(repeated.select("hash", "origin"), "hash").where(place != F.col("origin"))
+    origins = runs.groupBy("hash").agg(F.count(F.lit(1)).alias("n"), F.min(place).alias("origin")).where("n > 1")
+    # Saved, so that Spark can split a run that very many documents share when it joins.
+    origins = space.save(origins.select("hash", "origin"))
+    removed = runs.join(origins, "hash").where(place != F.col("origin"))
     # A document has no more runs than sentences, so its list fits in a row.
     removed = space.save(
         removed.groupBy("doc_id").agg(
             F.collect_list(F.struct("first", "last")).alias("repeats"), F.collect_set("origin.doc_id").alias("first_docs")
         )
     )
-    space.drop(runs)
+    space.drop(runs, origins)
     others = [name for name in docs.columns if name not in ("text", "n_removed", "first_docs")]
     rows = docs.select(F.col("doc_id").cast("long").alias("key"), F.struct(*others).alias("others"), "text")
     removed = removed.withColumnRenamed("doc_id", "key")
