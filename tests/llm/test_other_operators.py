@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tripsift.llm import range_coder
-from tripsift.llm.lm_scoring import score_documents, train_language_model, vocabulary_side
+from tripsift.llm.lm_scoring import _mean_pieces, _piece, score_documents, train_language_model, vocabulary_side
 from tripsift.llm.main_text import extract_main_text, parse_page
 from tripsift.llm.near_vectors import Hashing, near_vectors
 from tripsift.llm.token_files import read_token_rows, to_token_rows
@@ -207,3 +207,9 @@ def test_pipeline_stages_keep_columns_and_clean_documents(spark, data_dir):
         assert docs.columns == columns, name
     tokens = corpus_pipeline.run(spark, tables)
     assert tokens.agg(F.sum("n_docs")).first()[0] == docs.count()
+
+
+def test_networks_are_averaged_piece_by_piece():
+    sent = [_piece(0, 1, np.array([1.0, 2.0])), _piece(0, 3, np.array([5.0, 2.0])), _piece(1, 1, np.array([7.0]))]
+    found = [row for batch in _mean_pieces(iter(sent)) for row in batch.to_pylist()]
+    assert [(row["piece"], row["seen"], np.frombuffer(row["data"], np.float32).tolist()) for row in found] == [(0, 4, [4.0, 2.0]), (1, 1, [7.0])]

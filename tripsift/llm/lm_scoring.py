@@ -29,6 +29,10 @@ SIDE = 32
 WIDTH = 16
 _NEIGHBOURS = (-2, -1, 1, 2)
 _BATCH = 4096
+#: Parameters of a network that make one row on the way to their mean.
+_PIECE = 1 << 18
+_PIECES = "piece int, seen long, data binary"
+_PIECE_SCHEMA = pa.schema([("piece", pa.int32()), ("seen", pa.int64()), ("data", pa.binary())])
 
 
 def vocabulary_side(total: int) -> int:
@@ -160,6 +164,25 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], ["word", "n"])
 
 
+def _piece(piece: int, seen: int, values: np.ndarray) -> pa.RecordBatch:
+    return pa.RecordBatch.from_pylist([{"piece": piece, "seen": seen, "data": values.astype(np.float32).tobytes()}], _PIECE_SCHEMA)
+
+
+def _mean_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mean of each piece over all networks; holds one piece at a time."""
+    current, total, weight = None, 0.0, 0
+    for batch in batches:
+        for piece, seen, data in zip(*(column.to_pylist() for column in batch.columns)):
+            if piece != current and weight:
+                yield _piece(current, weight, total / weight)
+                total, weight = 0.0, 0
+            current = piece
+            total = total + np.frombuffer(data, np.float32).astype(np.float64) * seen
+            weight += seen
+    if weight:
+        yield _piece(current, weight, total / weight)
+
+
 @dataclass
 class LanguageModel:
     vocabulary: np.ndarray
@@ -177,8 +200,8 @@ def train_language_model(docs: DataFrame, seed: int = 0, rate: float = 4.0) -> L
     Words are counted over the whole corpus, and the most common ones make the
     vocabulary.  Each task then trains a network on the documents of its
     partition, all from the same start.  The model is the mean of these networks,
-    weighted by the words they have seen, which Spark sums up parameter by
-    parameter.  Only the vocabulary and one network reach the driver; their size
+    weighted by the words they have seen.  Networks are sent in pieces, and each
+    piece is averaged in one task.  Only the vocabulary and one network reach the driver; their size
     grows with the square root of the corpus.  The counts of all words stay in a
     saved table.
     """
@@ -205,17 +228,15 @@ def train_language_model(docs: DataFrame, seed: int = 0, rate: float = 4.0) -> L
                 network.learn(around[:, part], words[part], rate)
             seen += len(words)
         if seen:
-            values = network.flat().astype(np.float64) * seen
-            columns = [np.arange(len(values), dtype=np.int32), values, np.full(len(values), seen)]
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["place", "value", "seen"])
+            values = network.flat().astype(np.float32)
+            for piece, start in enumerate(range(0, len(values), _PIECE)):
+                yield _piece(piece, seen, values[start : start + _PIECE])
 
-    trained = docs.select("text").mapInArrow(train, "place int, value double, seen long")
-    mean = trained.groupBy("place").agg((F.sum("value") / F.sum("seen")).alias("value")).toArrow()
+    trained = docs.select("text").mapInArrow(train, _PIECES)
+    mean = trained.repartition("piece").sortWithinPartitions("piece", "seen").mapInArrow(_mean_pieces, _PIECES).toArrow()
     network = first
     if len(mean):
-        values = np.zeros(len(mean))
-        values[mean["place"].to_numpy()] = mean["value"].to_numpy()
-        network = first.filled(values)
+        network = first.filled(np.concatenate([np.frombuffer(data, np.float32) for data in mean.sort_by("piece")["data"].to_pylist()]))
     return LanguageModel(vocabulary, network, counts, others, different - len(common))
 
 
