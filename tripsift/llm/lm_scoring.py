@@ -30,7 +30,7 @@ WIDTH = 16
 _NEIGHBOURS = (-2, -1, 1, 2)
 _BATCH = 4096
 #: Parameters of a network that make one row on the way to their mean.
-_PIECE = 1 << 18
+_PIECE = 1 << 13
 _PIECES = "piece int, seen long, data binary"
 _PIECE_SCHEMA = pa.schema([("piece", pa.int32()), ("seen", pa.int64()), ("data", pa.binary())])
 
