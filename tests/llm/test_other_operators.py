@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tripsift.llm import range_coder
+from tripsift.llm.fm_index import suffix_order
 from tripsift.llm.lm_scoring import _mean_pieces, _piece, score_documents, train_language_model, vocabulary_side
 from tripsift.llm.main_text import extract_main_text, parse_page
 from tripsift.llm.near_vectors import Hashing, near_vectors
@@ -213,3 +214,12 @@ def test_networks_are_averaged_piece_by_piece():
     sent = [_piece(0, 1, np.array([1.0, 2.0])), _piece(0, 3, np.array([5.0, 2.0])), _piece(1, 1, np.array([7.0]))]
     found = [row for batch in _mean_pieces(iter(sent)) for row in batch.to_pylist()]
     assert [(row["piece"], row["seen"], np.frombuffer(row["data"], np.float32).tolist()) for row in found] == [(0, 4, [4.0, 2.0]), (1, 1, [7.0])]
+
+
+@pytest.mark.parametrize("size, symbols", [(1, 2), (5, 2), (40, 3), (300, 2), (300, 9)])
+def test_suffix_order_equals_sorting_all_suffixes(size, symbols):
+    text = np.random.default_rng(size).integers(0, symbols, size)
+    text[-1] = 0
+    # Every 0 is smaller than later ones, and than all other symbols.
+    keys = [(symbol, place if symbol == 0 else 0) for place, symbol in enumerate(text.tolist())]
+    assert suffix_order(text).tolist() == sorted(range(size), key=lambda start: keys[start:])

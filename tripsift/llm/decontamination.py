@@ -64,46 +64,31 @@ class Phrases:
     def occurrences(self, words: Words) -> Iterator[tuple[PhraseGroup, np.ndarray, np.ndarray]]:
         """Per phrase group: the phrase of every occurrence, and the word at which it starts.
 
-        A phrase lies within a run of vocabulary words, so only runs that are
-        long enough are indexed.
+        The index covers all words of the shard.  No phrase has a word from outside the
+        vocabulary, so those are 0 in it, as are the ends of texts.
         """
         if not self.groups or not len(words.starts):
             return
         hashes = words.hashes()
+        # Most words are told apart by a few bits of their hash.
         near = np.zeros(1 << 20, dtype=bool)
         near[self.vocabulary & np.uint64(len(near) - 1)] = True
         maybe = np.flatnonzero(near[hashes & np.uint64(len(near) - 1)])
         places = np.searchsorted(self.vocabulary, hashes[maybe])
         places[places == len(self.vocabulary)] = 0
-        symbols = np.zeros(len(hashes), np.int64)
-        symbols[maybe] = np.where(self.vocabulary[places] == hashes[maybe], places + 1, 0)
-
-        # Runs end at words outside the vocabulary and at the ends of texts.
-        known = symbols > 0
-        opens = known.copy()
-        opens[1:] &= ~known[:-1]
-        heads = words.bounds[:-1]
-        heads = heads[heads < len(known)]
-        opens[heads] = known[heads]
-        starts = np.flatnonzero(opens)
-        stops = np.concatenate([np.flatnonzero(~known), words.bounds[1:]])
-        stops.sort()
-        ends = stops[np.searchsorted(stops, starts, side="right")]
-        long = ends - starts >= self.groups[0].rows.shape[1]
-        starts, sizes = starts[long], (ends - starts)[long]
-        if not len(starts):
-            return
-        # Each run is copied with a 0 after it; ``origin`` tells where it came from.
-        heads = np.cumsum(sizes + 1) - sizes - 1
-        origin = np.arange(int((sizes + 1).sum())) + np.repeat(starts - heads, sizes + 1)
-        text = symbols[np.minimum(origin, len(symbols) - 1)]
-        text[heads + sizes] = 0
-
-        index = FMIndex(text, len(self.vocabulary) + 1)
+        # Text i has i ends before it.
+        ends = words.bounds[1:] + np.arange(len(words.bounds) - 1)
+        shard = np.zeros(len(hashes) + len(ends), np.int64)
+        inside = np.ones(len(shard), bool)
+        inside[ends] = False
+        shard[np.flatnonzero(inside)[maybe]] = np.where(self.vocabulary[places] == hashes[maybe], places + 1, 0)
+
+        index = FMIndex(shard, len(self.vocabulary) + 1)
         for group in self.groups:
             found, low, high = index.search(group.rows)
             if len(found):
-                yield group, np.repeat(found, high - low), origin[index.locate(ranges(low, high))]
+                starts = index.locate(ranges(low, high))
+                yield group, np.repeat(found, high - low), starts - np.searchsorted(ends, starts)
 
 
 def ranges(low: np.ndarray, high: np.ndarray) -> np.ndarray:

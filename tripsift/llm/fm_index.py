@@ -39,24 +39,28 @@ class WaveletMatrix:
 def suffix_order(text: np.ndarray) -> np.ndarray:
     """Start of each suffix of ``text``, in sorted order; every 0 counts as smaller than all later 0s.
 
-    Since no two 0s are equal, suffixes differ at the next 0 at the latest.  Ranks
-    by the first k symbols give those by the first 2k, until all differ.
+    ``text`` ends with 0.  Since no two 0s are equal, suffixes differ at the next 0 at
+    the latest.  Ranks by the first k symbols give those by the first 2k, and only
+    suffixes that still tie are sorted again.
     """
-    n = len(text)
     gaps = np.flatnonzero(text == 0)
-    ranks = text.astype(np.int64) + len(gaps)
-    ranks[gaps] = np.arange(len(gaps))
-    reach = 1
-    while True:
-        after = np.zeros(n, np.int64)
-        after[: n - reach] = ranks[reach:] + 1
-        key = ranks * (max(n, int(ranks.max())) + 2) + after
-        order = np.argsort(key, kind="stable")
-        steps = np.concatenate([[0], np.cumsum(np.diff(key[order]) != 0)])
-        ranks[order] = steps
-        if steps[-1] == n - 1:
-            return order
+    keys = text.astype(np.int64) + len(gaps)
+    keys[gaps] = np.arange(len(gaps))
+    order, ranks = np.arange(len(text)), np.zeros(len(text), np.int64)
+    opens = np.ones(len(text) + 1, bool)
+    # Places in ``order`` whose suffixes tie with others; a suffix ranks by the first place of its tie.
+    tied, reach = np.arange(len(text)), 1
+    while len(tied):
+        sorting = np.argsort(keys, kind="stable")
+        keys, order[tied] = keys[sorting], order[tied[sorting]]
+        opens[tied[1:]] = keys[1:] != keys[:-1]
+        heads = np.maximum.accumulate(np.where(opens[tied], tied, 0))
+        ranks[order[tied]] = heads
+        tied = tied[~(opens[tied] & opens[tied + 1])]
+        suffixes = order[tied]
+        keys = ranks[suffixes] * len(text) + ranks[(suffixes + reach) % len(text)]
         reach *= 2
+    return order
 
 
 class FMIndex:
