@@ -136,9 +136,11 @@ def test_range_coder_round_trip(size):
         codes = range_coder.encode(ids)
         assert (range_coder.decode(codes, size) == ids).all()
     if size > 1:
-        damaged = codes[0][:40] + bytes([codes[0][40] ^ 1]) + codes[0][41:]
-        with pytest.raises(ValueError, match="damaged"):
-            range_coder.decode([damaged, *codes[1:]], size)
+        # Deliberately damaged, first in the table of common ids and then in a block.
+        for i in range(2):
+            damaged = codes[i][:40] + bytes([codes[i][40] ^ 1]) + codes[i][41:]
+            with pytest.raises(ValueError, match="damaged"):
+                range_coder.decode([*codes[:i], damaged, *codes[i + 1 :]], size)
 
 
 def test_token_files_hold_the_tokenizers_ids(spark):

@@ -9,9 +9,8 @@ The model mixes three predictions of the next id:
 * order 2 and order 1: the id that last followed the two ids before, or the one
   before.  How often such a prediction has held so far, given its record, is its
   weight;
-* order 0: how often ids of about this size have occurred in the block.  Ids are
-  grouped by their leading bits, since low ids are the common ones in byte-pair
-  vocabularies, and are equally likely within a group.
+* order 0: how common each id is.  A table of the common ids comes before the
+  blocks, and all start from it.  Ids that are not in it are equally likely.
 """
 
 from __future__ import annotations
@@ -26,99 +25,95 @@ BLOCK = 2048
 MAX_ID = 1 << 20
 
 _SLOTS = 512  # contexts that a lane remembers for either order
-_BITS = 16  # weights of a step are whole numbers that add up to 1 << 16
+_BITS = np.uint64(16)  # weights of a step are whole numbers that add up to 1 << 16, and so are shares of order 0
+_ALL = 1 << 16
 _MOST = 15 << 12  # orders 2 and 1 together weigh this much at most, so every id can be coded
-_GROUP_BITS = 11  # shares of order-0 groups add up to 1 << 11
-_REFRESH = 256  # steps between updates of the order-0 shares, after the first few
+_LEAST_RARE = 16  # share of all ids that are not in the table
+# Stand for ids when order 0 is asked: one that another order has guessed, and any that is not in the table.
+_GUESSED, _RARE = MAX_ID, MAX_ID + 1
 _TOP, _BOTTOM = np.uint64(1 << 48), np.uint64(1 << 40)
 _UNIT = np.uint64(16)
 
-
-def _groups_of(ids: np.ndarray) -> np.ndarray:
-    """Group of each id: its bit length and the two bits after the leading one."""
-    length = np.frexp(ids.astype(np.float64))[1]
-    shift = np.maximum(length - 3, 0)
-    return np.where(ids < 8, ids, 4 * shift + (ids >> shift))
-
-
-_GROUP_OF = _groups_of(np.arange(MAX_ID)).astype(np.uint8)
-_GROUPS = int(_GROUP_OF[-1]) + 1
-#: Free low bits of the ids of a group, and its first id.
-_FREE = np.maximum((np.arange(_GROUPS) - 4) // 4, 0)
-_FIRST = np.where(np.arange(_GROUPS) < 8, np.arange(_GROUPS), (4 + np.arange(_GROUPS) % 4) << _FREE).astype(np.int32)
-_FREE = _FREE.astype(np.uint64)
-
 # A prediction has a record from 0 to 15.  A hit adds one, a miss halves it, and a miss at 0 replaces the prediction.
 _RECORD = np.arange(16)
-_WEIGHT = (62000 * (_RECORD + 0.06) / (_RECORD + 1.2)).astype(np.int32)
+_WEIGHT = (62000 * (_RECORD + 0.06) / (_RECORD + 1.2)).astype(np.int64)
 _AFTER_HIT = np.minimum(_RECORD + 1, 15) - _RECORD
 _AFTER_MISS = _RECORD // 2 - _RECORD
-_STEP = np.concatenate([_AFTER_MISS, _AFTER_HIT]).astype(np.int32)
+_STEP = np.concatenate([_AFTER_MISS, _AFTER_HIT])
+
+
+def _pick(table: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """``table[at]``; places beyond the end count as the last, which spares numpy a check."""
+    return table.take(at, mode="clip")
+
+
+class _CommonIds:
+    """Order 0: ``ids`` in ascending order with their ``shares`` of ``1 << 16``; the rest is for all other ids."""
+
+    def __init__(self, ids: np.ndarray, shares: np.ndarray):
+        self.ids, self.shares = ids, shares
+        ends = np.cumsum(shares, dtype=np.int64)
+        rest = int(ends[-1]) if len(ends) else 0
+        #: Where each id's share starts and how large it is.  That of a guessed id is everything.
+        self.start_of = np.full(MAX_ID + 2, rest, np.uint64)
+        self.share_of = np.full(MAX_ID + 2, _ALL - rest, np.uint64)
+        self.start_of[ids], self.share_of[ids] = ends - shares, shares
+        self.start_of[_GUESSED], self.share_of[_GUESSED] = 0, _ALL
+        self.is_rare = np.ones(MAX_ID + 2, bool)
+        self.is_rare[ids] = self.is_rare[_GUESSED] = False
+        #: The id that holds each of the places.
+        self.holder = np.full(_ALL, _RARE)
+        self.holder[:rest] = np.repeat(ids, shares)
+
+    @classmethod
+    def of(cls, ids: np.ndarray) -> _CommonIds:
+        """The ids that occur often enough to be worth an entry."""
+        counts = np.bincount(ids) if len(ids) else np.zeros(0, np.int64)
+        common = np.flatnonzero(counts >= max(4, 2 * len(ids) / _ALL))
+        spare = _ALL - _LEAST_RARE - len(common)
+        return cls(common, 1 + counts[common] * spare // max(1, len(ids)))
+
+    def pack(self) -> bytes:
+        return self.ids.astype("<u4").tobytes() + self.shares.astype("<u2").tobytes()
+
+    @classmethod
+    def unpack(cls, data: bytes) -> _CommonIds:
+        n = len(data) // 6
+        return cls(np.frombuffer(data, "<u4", n).astype(np.int64), np.frombuffer(data, "<u2", n, 4 * n).astype(np.int64))
 
 
 class _Model:
-    """Predictions of all lanes.  Encoder and decoder feed it the same ids, so both see the same weights."""
+    """Orders 2 and 1 of all lanes.  Encoder and decoder feed it the same ids, so both see the same weights."""
 
     def __init__(self, lanes: int):
-        self.slots = np.arange(lanes, dtype=np.int32) * _SLOTS
+        self.slots = np.arange(lanes) * _SLOTS
         self.tables = [np.zeros(lanes * _SLOTS, np.int32) for _ in range(2)]
-        self.before = [np.zeros(lanes, np.int32) for _ in range(2)]
-        self.counts = np.ones((lanes, _GROUPS))
-        self.recent: list[np.ndarray] = []
-        self.steps = 0
-        self._share_out()
-
-    def _share_out(self) -> None:
-        """Set the groups' shares by their counts, each at least 1."""
-        spare = (1 << _GROUP_BITS) - _GROUPS
-        bounds = np.cumsum(self.counts, axis=1)
-        bounds = np.floor(bounds * (spare / bounds[:, -1:]) + 1e-6).astype(np.int64) + np.arange(1, _GROUPS + 1)
-        bounds[:, -1] = 1 << _GROUP_BITS
-        starts = np.concatenate([np.zeros((len(bounds), 1), np.int64), bounds[:, :-1]], axis=1)
-        shares = bounds - starts
-        self.starts, self.shares = starts.astype(np.uint64).ravel(), shares.astype(np.uint64).ravel()
-        self.rows = np.arange(len(bounds)) * _GROUPS
-        #: The group that holds each of a lane's 1 << 11 places.
-        self.holder = np.repeat(np.tile(np.arange(_GROUPS, dtype=np.uint8), len(bounds)), shares.ravel())
-        self.places = np.arange(len(bounds)) << _GROUP_BITS
+        self.before = [np.zeros(lanes, np.int64) for _ in range(2)]
 
     def predict(self) -> None:
         """Set the ids that orders 2 and 1 predict, and up to where their shares of ``1 << 16`` reach."""
         one, two = self.before
         self.at = [self.slots + ((one * 40503 + two * 30011 >> 4) & _SLOTS - 1), self.slots + (one & _SLOTS - 1)]
-        self.entries = [table.take(at) for table, at in zip(self.tables, self.at)]
+        self.entries = [_pick(table, at).astype(np.int64) for table, at in zip(self.tables, self.at)]
         self.records = [entry & 15 for entry in self.entries]
         self.second, self.first = (entry >> 4 for entry in self.entries)
-        second, first = (_WEIGHT.take(record) for record in self.records)
-        first = ((_MOST - second) * (first >> 4)) >> _BITS - 4
+        second, first = (_pick(_WEIGHT, record) for record in self.records)
+        first = ((_MOST - second) * (first >> 4)) >> 12
         # Two orders that agree add their weights.
-        self.second_end = (second + first * (self.second == self.first)).astype(np.uint64)
-        self.first_end = (second + first).astype(np.uint64)
+        self.second_end = (second + first * (self.second == self.first)).view(np.uint64)
+        self.first_end = (second + first).view(np.uint64)
 
-    def update(self, ids: np.ndarray, groups: np.ndarray) -> None:
+    def update(self, ids: np.ndarray) -> None:
         fresh = ids << 4
         for table, at, entry, record, guess in zip(self.tables, self.at, self.entries, self.records, (self.second, self.first)):
             hit = guess == ids
-            table[at] = np.where(hit | (record > 0), entry + _STEP.take(record + 16 * hit), fresh)
+            table[at] = np.where(hit | (record > 0), entry + _pick(_STEP, record + 16 * hit), fresh)
         self.before = [ids, self.before[0]]
-        self.recent.append(self.rows + groups)
-        self.steps += 1
-        if self.steps % _REFRESH == 0 or self.steps in (16, 64):
-            self._count()
-            self._share_out()
-
-    def _count(self) -> None:
-        lanes = len(self.slots)
-        for groups in (np.concatenate(self.recent),) if self.recent else ():
-            self.counts += 8 * np.bincount(groups, minlength=lanes * _GROUPS).reshape(lanes, _GROUPS)
-        self.recent = []
 
     def end_last(self) -> None:
         """Go on without the last lane, which has ended."""
-        self._count()
-        self.counts, self.slots = self.counts[:-1], self.slots[:-1]
+        self.slots = self.slots[:-1]
         self.before = [ids[:-1] for ids in self.before]
-        self._share_out()
 
 
 class _Interval:
@@ -127,12 +122,17 @@ class _Interval:
     def __init__(self, lanes: int):
         self.low, self.width = np.zeros(lanes, np.uint64), np.full(lanes, (1 << 64) - 1, np.uint64)
 
-    def narrow(self, bits: np.ndarray | np.uint64, start: np.ndarray, share: np.ndarray | np.uint64) -> None:
-        """Keep ``share`` parts from part ``start`` on, of ``1 << bits``."""
-        self.width >>= bits
+    def narrow(self, start: np.ndarray, share: np.ndarray) -> None:
+        """Keep ``share`` parts from part ``start`` on, of ``1 << 16``."""
+        self.width >>= _BITS
         self.low += self.width * start
         self.width *= share
 
+    def pick(self, lanes: np.ndarray, ids: np.ndarray) -> None:
+        """Keep the part of an id, of ``MAX_ID`` equal ones, in some lanes."""
+        self.width[lanes] //= np.uint64(MAX_ID)
+        self.low[lanes] += self.width[lanes] * ids.astype(np.uint64)
+
     def settled(self) -> np.ndarray:
         """Which lanes' highest 16 bits are final; too narrow intervals are cut until theirs are."""
         due = (self.low ^ (self.low + self.width)) < _TOP
@@ -157,12 +157,12 @@ def _lengths(n: int) -> list[int]:
     return [min(BLOCK, n - start) for start in range(0, n, BLOCK)]
 
 
-def _checksum(ids: np.ndarray) -> bytes:
-    return zlib.crc32(ids.astype("<u4").tobytes()).to_bytes(4, "little")
+def _checksum(data: bytes) -> bytes:
+    return zlib.crc32(data).to_bytes(4, "little")
 
 
 def encode(ids: np.ndarray) -> list[bytes]:
-    """The code of each block, with a checksum of its ids in front."""
+    """The table of common ids and the code of each block, each with a checksum in front (a block's is that of its ids)."""
     if len(ids) and not 0 <= int(ids.min()) <= int(ids.max()) < MAX_ID:
         raise ValueError(f"token ids must lie between 0 and {MAX_ID - 1}")
     lengths = _lengths(len(ids))
@@ -170,57 +170,70 @@ def encode(ids: np.ndarray) -> list[bytes]:
     columns = np.zeros(lanes * BLOCK, np.int32)
     columns[: len(ids)] = ids
     columns = np.ascontiguousarray(columns.reshape(lanes, BLOCK).T)
-    model, interval = _Model(lanes), _Interval(lanes)
-    out = np.zeros((lanes, 3 * BLOCK + 8), np.uint16)
-    flat, ends = out.ravel(), np.arange(lanes) * out.shape[1]
-    last = b""
+    common, model, interval = _CommonIds.of(ids), _Model(lanes), _Interval(lanes)
+    # Settled bits of all lanes, and which lanes had any.
+    units, written = [], []
+    tails = [b""] * lanes
     for step in range(max(lengths, default=0)):
         if step == lengths[-1]:
-            last = _finish(out[-1], int(ends[-1]) - (lanes - 1) * out.shape[1], int(interval.low[-1]))
+            tails[-1] = _rest(interval.low[-1])
             model.end_last()
             interval.end_last()
-            ends = ends[:-1]
-        now = columns[step, : len(ends)]
-        groups = _GROUP_OF.take(now)
+        now = columns[step, : len(interval.low)].astype(np.int64)
         model.predict()
         second, first = model.second == now, model.first == now
-        guessed = second | first
         start = np.where(second, np.uint64(0), np.where(first, model.second_end, model.first_end))
-        end = np.where(second, model.second_end, np.where(first, model.first_end, np.uint64(1 << _BITS)))
-        interval.narrow(np.uint64(_BITS), start, end - start)
-        # What no order has guessed: first the group, then the id in it.
-        at = model.rows + groups
-        other = ~guessed
-        interval.narrow(other * np.uint64(_GROUP_BITS), model.starts.take(at) * other, np.where(other, model.shares.take(at), np.uint64(1)))
-        free = _FREE.take(groups) * other
-        interval.narrow(free, (now - _FIRST.take(groups)).astype(np.uint64) * other, np.uint64(1))
+        end = np.where(second, model.second_end, np.where(first, model.first_end, np.uint64(_ALL)))
+        interval.narrow(start, end - start)
+        # What neither order has guessed.
+        left = np.where(second | first, _GUESSED, now)
+        interval.narrow(_pick(common.start_of, left), _pick(common.share_of, left))
+        rare = _pick(common.is_rare, left)
+        if rare.any():
+            rare = np.flatnonzero(rare)
+            interval.pick(rare, now[rare])
         due = interval.settled()
         while due.any():
-            flat[ends] = interval.low >> np.uint64(48)
-            ends += due
+            units.append((interval.low >> np.uint64(48)).astype("<u2"))
+            written.append(due)
             interval.shift(due)
             due = interval.settled()
-        model.update(now, groups)
-    codes = [_finish(out[i], int(end) - i * out.shape[1], int(low)) for i, (end, low) in enumerate(zip(ends, interval.low))]
-    codes += [last] if last else []
-    return [_checksum(ids[i * BLOCK : i * BLOCK + length]) + code for i, (length, code) in enumerate(zip(lengths, codes))]
+        model.update(now)
+    tails[: len(interval.low)] = map(_rest, interval.low)
+    codes = [code + tail for code, tail in zip(_by_lane(units, written, lanes), tails)]
+    sums = [_checksum(ids[start : start + BLOCK].astype("<u4").tobytes()) for start in range(0, len(ids), BLOCK)]
+    table = common.pack()
+    return [_checksum(table) + table, *(checksum + code for checksum, code in zip(sums, codes))]
+
+
+def _rest(low: np.uint64) -> bytes:
+    return b"".join((int(low) >> shift & 0xFFFF).to_bytes(2, "little") for shift in (48, 32, 16, 0))
 
 
-def _finish(units: np.ndarray, n: int, low: int) -> bytes:
-    return units[:n].astype("<u2").tobytes() + b"".join((low >> shift & 0xFFFF).to_bytes(2, "little") for shift in (48, 32, 16, 0))
+def _by_lane(units: list[np.ndarray], written: list[np.ndarray], lanes: int) -> list[bytes]:
+    """The units that each lane has written, end to end."""
+    table, used = np.zeros((len(units), lanes), "<u2"), np.zeros((len(units), lanes), bool)
+    for row, mask, unit, due in zip(table, used, units, written):
+        row[: len(unit)], mask[: len(due)] = unit, due
+    return [row[mask].tobytes() for row, mask in zip(np.ascontiguousarray(table.T), np.ascontiguousarray(used.T))]
 
 
 def decode(codes: list[bytes], n: int) -> np.ndarray:
-    """The ``n`` ids that :func:`encode` turned into ``codes``; raises if a block is damaged."""
+    """The ``n`` ids that :func:`encode` turned into ``codes``; raises if the table or a block is damaged."""
+    table, *codes = codes
+    if _checksum(table[4:]) != table[:4]:
+        raise ValueError("the table of common ids is damaged")
     lengths = _lengths(n)
     lanes = len(lengths)
     units = [np.frombuffer(code, "<u2", offset=4) for code in codes]
-    read = np.zeros((lanes, max(map(len, units), default=0) + 8), np.uint64)
+    read = np.zeros((lanes, max(map(len, units), default=0) + 8), np.uint16)
     for row, unit in zip(read, units):
         row[: len(unit)] = unit
-    model, interval = _Model(lanes), _Interval(lanes)
+    common, model, interval = _CommonIds.unpack(table[4:]), _Model(lanes), _Interval(lanes)
     flat, next_unit = read.ravel(), np.arange(lanes) * read.shape[1] + 4
-    code = read[:, 0] << np.uint64(48) | read[:, 1] << np.uint64(32) | read[:, 2] << _UNIT | read[:, 3]
+    code = np.zeros(lanes, np.uint64)
+    for column in read.T[:4]:
+        code = code << _UNIT | column
     columns = np.zeros((BLOCK, lanes), np.int32)
     for step in range(max(lengths, default=0)):
         if step == lengths[-1]:
@@ -228,33 +241,32 @@ def decode(codes: list[bytes], n: int) -> np.ndarray:
             interval.end_last()
             code, next_unit = code[:-1], next_unit[:-1]
         model.predict()
-        part = interval.width >> np.uint64(_BITS)
+        part = interval.width >> _BITS
         value = code - interval.low
         second = value < part * model.second_end
         guessed = value < part * model.first_end
         start = np.where(second, np.uint64(0), np.where(guessed, model.second_end, model.first_end))
-        end = np.where(second, model.second_end, np.where(guessed, model.first_end, np.uint64(1 << _BITS)))
-        interval.narrow(np.uint64(_BITS), start, end - start)
-        other = ~guessed
-        place = (code - interval.low) // (interval.width >> np.uint64(_GROUP_BITS))
-        place = np.minimum(place, np.uint64((1 << _GROUP_BITS) - 1)).astype(np.int64)
-        groups = model.holder.take(model.places + place)
-        at = model.rows + groups
-        interval.narrow(other * np.uint64(_GROUP_BITS), model.starts.take(at) * other, np.where(other, model.shares.take(at), np.uint64(1)))
-        free = _FREE.take(groups) * other
-        offset = np.minimum((code - interval.low) // (interval.width >> free), (np.uint64(1) << free) - np.uint64(1))
-        interval.narrow(free, offset, np.uint64(1))
-        now = np.where(second, model.second, np.where(guessed, model.first, _FIRST.take(groups) + offset.astype(np.int32)))
+        end = np.where(second, model.second_end, np.where(guessed, model.first_end, np.uint64(_ALL)))
+        interval.narrow(start, end - start)
+        place = np.minimum((code - interval.low) // (interval.width >> _BITS), np.uint64(_ALL - 1))
+        left = np.where(guessed, _GUESSED, _pick(common.holder, place.view(np.int64)))
+        now = np.where(second, model.second, np.where(guessed, model.first, left))
+        interval.narrow(_pick(common.start_of, left), _pick(common.share_of, left))
+        rare = np.flatnonzero(left == _RARE)
+        if len(rare):
+            places = (code[rare] - interval.low[rare]) // (interval.width[rare] // np.uint64(MAX_ID))
+            now[rare] = np.minimum(places, np.uint64(MAX_ID - 1))
+            interval.pick(rare, now[rare])
         due = interval.settled()
         while due.any():
             bits = interval.shift(due)
-            code = code << bits | flat.take(next_unit, mode="clip") * due
+            code = code << bits | _pick(flat, next_unit) * due
             next_unit += due
             due = interval.settled()
         columns[step, : len(now)] = now
-        model.update(now, _GROUP_OF.take(now, mode="clip"))
+        model.update(now)
     ids = columns.T.ravel()[:n]
-    for i, length in enumerate(lengths):
-        if _checksum(ids[i * BLOCK : i * BLOCK + length]) != codes[i][:4]:
+    for i, (length, code) in enumerate(zip(lengths, codes)):
+        if _checksum(ids[i * BLOCK : i * BLOCK + length].astype("<u4").tobytes()) != code[:4]:
             raise ValueError(f"block {i} is damaged")
     return ids

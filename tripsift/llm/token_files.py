@@ -121,7 +121,7 @@ def word_tokenizer(path: str) -> WordTokenizer:
 
 
 def pack(doc_ids: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> bytes:
-    """Documents as bytes: numbers of documents and ids, doc_ids, sizes, sizes of the blocks' codes, the codes.
+    """Documents as bytes: numbers of documents and ids, doc_ids, sizes, sizes of the codes, the codes.
 
     All numbers are little-endian 64-bit integers.
     """
@@ -133,8 +133,9 @@ def pack(doc_ids: np.ndarray, sizes: np.ndarray, ids: np.ndarray) -> bytes:
 def unpack(data: bytes) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ``doc_ids``, ``sizes`` and ``ids`` that :func:`pack` wrote; raises if a block is damaged."""
     n_docs, n_ids = np.frombuffer(data, "<i8", 2).tolist()
-    n_blocks = -(-n_ids // range_coder.BLOCK)
-    numbers = np.frombuffer(data, "<i8", 2 * n_docs + n_blocks, 16)
+    # The table of common ids comes before the blocks.
+    n_codes = 1 - (-n_ids // range_coder.BLOCK)
+    numbers = np.frombuffer(data, "<i8", 2 * n_docs + n_codes, 16)
     ends = 16 + numbers.nbytes + np.concatenate([[0], np.cumsum(numbers[2 * n_docs :])])
     codes = [data[a:b] for a, b in zip(ends, ends[1:])]
     return numbers[:n_docs], numbers[n_docs : 2 * n_docs], range_coder.decode(codes, n_ids)
