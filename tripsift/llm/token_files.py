@@ -46,6 +46,8 @@ class WordTokenizer:
     SLOTS = 1 << 21
     MOST_IDS = 1 << 23
     CALL_BYTES = 1 << 17
+    #: The tokenizer takes less time for a word in a short text.
+    TEXT_WORDS = 128
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
@@ -72,8 +74,10 @@ class WordTokenizer:
     def _call(self, words: Words, picked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         starts, ends = words.starts[picked], words.ends[picked]
         if len(self.mark) == 1:
-            encoded = self.tokenizer.encode_batch_fast([_with_marks(words.data, starts, ends)], add_special_tokens=False)
-            ids = np.array(encoded[0].ids, np.int32)
+            parts = range(0, len(picked), self.TEXT_WORDS)
+            texts = [_with_marks(words.data, starts[i : i + self.TEXT_WORDS], ends[i : i + self.TEXT_WORDS]) for i in parts]
+            encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+            ids = np.concatenate([np.array(found.ids, np.int32) for found in encoded])
             marks = np.flatnonzero(ids == self.mark[0])
             if len(marks) == len(picked):
                 return np.delete(ids, marks), np.diff(marks, prepend=-1) - 1
