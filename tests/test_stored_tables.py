@@ -11,7 +11,7 @@ import pytest
 
 from tests.conftest import forget_df, trip, trips_df, zones_df
 from tripsift.operators.selection import select_trips
-from tripsift.plans import erasure, forgetting
+from tripsift.plans import deliveries, erasure, forgetting
 from tripsift.plans.deliveries import delivery_summary, load_delivery, stored_trips
 from tripsift.plans.inputs import TripInputs, load_inputs
 from tripsift.plans.report_job import WRITTEN_REPORTS, report_frames
@@ -54,6 +54,34 @@ def test_deliveries_add_new_trips_to_their_dates(spark, scratch):
     assert stored_trips(spark, scratch).count() == 5
 
 
+@pytest.mark.parametrize("few", [0, 1000])
+def test_repeats_are_left_out_however_many_there_are(spark, scratch, monkeypatch, few):
+    monkeypatch.setattr(deliveries, "DEFAULT_BROADCAST_ROWS", few)
+    first = [on(0), on(0), on(0, tip_amount=0.0), on(0, tip_amount=-0.0), on(1, taxi_id=None), on(1, taxi_id=None)]
+    load_delivery(spark, trips_df(spark, first), scratch, "first")
+    assert summary(spark, scratch) == {1: (2, 2), 2: (1, 1)}
+    load_delivery(spark, trips_df(spark, [*first, on(0, taxi_id=5), on(0, taxi_id=5), on(2)]), scratch, "second")
+    assert summary(spark, scratch) == {1: (3, 7), 2: (1, 3), 3: (1, 0)}
+
+
+def test_equal_hashes_do_not_make_trips_equal(spark, scratch):
+    # NULL leaves a row's hash as it is, so these two share theirs.
+    twins = [on(0, extra=None, mta_tax=0.5), on(0, extra=0.5, mta_tax=None)]
+    load_delivery(spark, trips_df(spark, twins[:1]), scratch, "first")
+    load_delivery(spark, trips_df(spark, twins), scratch, "second")
+    assert summary(spark, scratch) == {1: (2, 1)}
+
+
+def test_a_load_keeps_no_copies_of_new_trips(spark, scratch):
+    def kept() -> int:
+        folder = (spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir")).removeprefix("file:")
+        return sum(os.path.getsize(f) for f in glob.glob(f"{folder}/**/part-*", recursive=True))
+
+    before = kept()
+    load_delivery(spark, trips_df(spark, [on(0, taxi_id=i) for i in range(2000)]), scratch, "first")
+    assert kept() - before < 20_000
+
+
 def stored_taxis(spark, root) -> set:
     """Taxis in any file under ``root``, hidden and half-written ones included."""
     files = [f for f in glob.glob(f"{root}/**/*.parquet", recursive=True, include_hidden=True) if os.path.isfile(f)]
