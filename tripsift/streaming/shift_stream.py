@@ -28,11 +28,12 @@ _LOG = (
 _KEY = ["taxi_id", "shift_start"]
 
 
-def _latest(spark: SparkSession, sink_dir: str, before_batch: int | None = None) -> DataFrame:
+def _log(spark: SparkSession, sink_dir: str) -> DataFrame:
+    return spark.read.schema(_LOG).parquet(sink_dir)
+
+
+def _latest(log: DataFrame) -> DataFrame:
     """The shifts of a log as they were written last, those that are gone left out."""
-    log = spark.read.schema(_LOG).parquet(sink_dir)
-    if before_batch is not None:
-        log = log.where(F.col("batch") < before_batch)
     values = [name for name in log.columns if name not in _KEY]
     latest = log.groupBy(*_KEY).agg(F.max_by(F.struct(*values), "batch").alias("latest"))
     return latest.select(*_KEY, "latest.*").where(~F.col("gone")).drop("gone", "batch")
@@ -46,7 +47,9 @@ def _write_batch(sink_dir: str, gap: dt.timedelta):
             near = (F.col("shift_end") + F.lit(gap) >= F.col("from")) & (F.col("shift_start") <= F.col("to") + F.lit(gap))
             joined = shifts.join_shifts(trips, gap)
             if batch_id > 0:
-                old = _latest(batch.sparkSession, sink_dir, batch_id).join(spans, "taxi_id").where(near).drop("from", "to").checkpoint()
+                # A shift's end only ever moves on, so where an older version is near, the latest one is too.
+                log = _log(batch.sparkSession, sink_dir).where(F.col("batch") < batch_id)
+                old = _latest(log.join(spans, "taxi_id").where(near).drop("from", "to")).checkpoint()
                 joined = shifts.join_shifts(trips.unionByName(shifts.stretches_of(old)), gap).checkpoint()
                 gone = old.join(joined, _KEY, "left_anti").withColumn("gone", F.lit(True))
                 joined = joined.withColumn("gone", F.lit(False)).unionByName(gone)
@@ -69,4 +72,4 @@ def write_shifts(selected: DataFrame, sink_dir: str, checkpoint_dir: str, gap: d
 
 def read_shifts(spark: SparkSession, sink_dir: str) -> DataFrame:
     """The present shifts of a log, with the columns of ``taxi_shifts``."""
-    return shifts.finish_shifts(_latest(spark, sink_dir))
+    return shifts.finish_shifts(_latest(_log(spark, sink_dir)))
