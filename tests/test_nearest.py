@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 import random
 
-from tripsift.operators.nearest import nearest_label
+from tripsift.operators.nearest import _possible, nearest_label
 
 
 def metres(a, b):
@@ -36,3 +36,11 @@ def test_nearest_equals_all_pairs(spark):
             assert abs(found[place].distance_m - best) < 1e-3
             assert found[place].zone in {p[2] for p in labelled if metres(place, p[:2]) < best + 1e-3}
     assert (found[points[0]].zone, found[points[0]].borough, found[points[0]].distance_m) == ("a", "b", 0.0)
+
+
+def test_cubes_out_of_reach_are_dropped_before_any_are_sorted(spark):
+    opened = spark.createDataFrame([(0.0, 0.0, 5.0, 5.0, 5.0, c, 0, 0) for c in (0, 1, 40)], "lat double, lon double, x double, y double, z double, cx long, cy long, cz long")
+    possible = _possible(opened, 10.0, 100.0)
+    assert {r.cx for r in possible.collect()} == {0, 1}
+    plan = possible._jdf.queryExecution().optimizedPlan().toString()
+    assert "Filter" in plan.split("Window", 1)[1]

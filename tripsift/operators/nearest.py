@@ -81,10 +81,17 @@ def nearest_label(positions: DataFrame, labelled: DataFrame, within: float) -> D
         opened = opened.join(inner, cube).select("lat", "lon", *_AXES, *(F.col(f"i{axis}").alias(f"c{axis}") for axis in _AXES))
         opened = _possible(opened, edge, within).checkpoint()
 
-    at = points.select(F.col("lat").alias("_lat"), F.col("lon").alias("_lon"), *labels, *_cube(within / _CUT**depth))
-    apart = distance_m(F.col("lat"), F.col("lon"), F.col("_lat"), F.col("_lon"))
-    met = opened.join(at, cube).select("lat", "lon", F.struct(apart.alias("distance_m"), *labels).alias("near"))
-    found = met.groupBy("lat", "lon").agg(F.min("near").alias("near")).where(F.col("near.distance_m") <= within)
+    # A cube's points stay together in one row, so that pairs of points are never rows to be sorted.
+    place = F.struct("lat", "lon", *labels)
+    at = points.groupBy(*_cube(within / _CUT**depth)).agg(F.collect_list(place).alias("places"))
+
+    def apart(place: Column) -> Column:
+        metres = distance_m(F.col("lat"), F.col("lon"), place["lat"], place["lon"])
+        return F.struct(metres.alias("distance_m"), *(place[name].alias(name) for name in labels))
+
+    met = opened.join(at, cube).select("lat", "lon", F.array_min(F.transform("places", apart)).alias("near"))
+    met = met.where(F.col("near.distance_m") <= within)
+    found = met.groupBy("lat", "lon").agg(F.min("near").alias("near"))
     return found.select("lat", "lon", *(f"near.{name}" for name in labels), "near.distance_m")
 
 
@@ -98,7 +105,7 @@ def _possible(opened: DataFrame, edge: float, within: float) -> DataFrame:
     low = [F.col(f"c{axis}") * edge - F.col(axis) for axis in _AXES]
     near = reduce(lambda a, b: a + b, (F.greatest(side, -side - edge, F.lit(0.0)) ** 2 for side in low))
     far = reduce(lambda a, b: a + b, (F.greatest(F.abs(side), F.abs(side + edge)) ** 2 for side in low))
-    measured = opened.withColumns({"near": F.sqrt(near), "far": F.sqrt(far)})
+    # Cubes out of reach go first, so that fewer are sorted.
+    measured = opened.withColumns({"near": F.sqrt(near), "far": F.sqrt(far)}).where(F.col("near") <= within + _ROUNDING)
     nearest_far = F.min("far").over(Window.partitionBy("lat", "lon"))
-    limit = F.least(nearest_far, F.lit(float(within))) + _ROUNDING
-    return measured.withColumn("limit", limit).where(F.col("near") <= F.col("limit")).drop("near", "far", "limit")
+    return measured.withColumn("limit", nearest_far + _ROUNDING).where(F.col("near") <= F.col("limit")).drop("near", "far", "limit")
