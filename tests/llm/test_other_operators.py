@@ -16,7 +16,7 @@ from tripsift.llm.fm_index import suffix_order
 from tripsift.llm.lm_scoring import _mean_pieces, _piece, score_documents, train_language_model, vocabulary_side
 from tripsift.llm.main_text import extract_main_text, parse_page
 from tripsift.llm.near_vectors import Hashing, near_vectors
-from tripsift.llm.token_files import read_token_rows, to_token_rows
+from tripsift.llm.token_files import read_token_rows, to_token_rows, word_tokenizer
 
 
 def test_vector_links_equal_all_pairs(spark):
@@ -225,3 +225,13 @@ def test_suffix_order_equals_sorting_all_suffixes(size, symbols):
     # Every 0 is smaller than later ones, and than all other symbols.
     keys = [(symbol, place if symbol == 0 else 0) for place, symbol in enumerate(text.tolist())]
     assert suffix_order(text).tolist() == sorted(range(size), key=lambda start: keys[start:])
+
+
+def test_tokenizer_starts_no_threads_unless_told_to(monkeypatch):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    monkeypatch.setenv("TOKENIZERS_PARALLELISM", "true")
+    word_tokenizer(path)
+    assert os.environ["TOKENIZERS_PARALLELISM"] == "true"
+    monkeypatch.delenv("TOKENIZERS_PARALLELISM")
+    word_tokenizer(path)
+    assert os.environ["TOKENIZERS_PARALLELISM"] == "false"

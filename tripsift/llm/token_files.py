@@ -119,6 +119,8 @@ _tokenizers: dict[str, WordTokenizer] = {}
 
 def word_tokenizer(path: str) -> WordTokenizer:
     """The tokenizer of a file, kept for later tasks of the same worker process."""
+    # A task has one core; threads of the tokenizer would only take time from other tasks.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     if path not in _tokenizers:
         _tokenizers[path] = WordTokenizer(path)
     return _tokenizers[path]
